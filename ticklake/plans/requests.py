@@ -35,7 +35,8 @@ def request_windows(requests: DataFrame, as_of: dt.datetime) -> DataFrame:
     end_bad = F.col("end_date").isNotNull() & F.col("end_utc").isNull()
     cap = history_end(as_of)
     window_start = F.when(F.col("start_date").isNull(), history_start()).otherwise(F.col("start_utc"))
-    window_end = F.when(F.col("end_date").isNull(), cap).otherwise(F.least(F.col("end_utc"), cap))
+    window_end = F.when(F.col("end_date").isNull(), cap).when(F.col("end_utc").isNotNull(),
+                                                               F.least(F.col("end_utc"), cap))
     valid = ~start_bad & ~end_bad & F.coalesce(window_start <= window_end, F.lit(False))
     return df.select("request_id", window_start.alias("window_start"), window_end.alias("window_end"),
                      valid.alias("valid"))

@@ -67,3 +67,26 @@ first_trades AS (
   SELECT * FROM valid_trades
   QUALIFY row_number() OVER (PARTITION BY market, symbol, trade_id ORDER BY landed_at, archive, line_no) = 1
 )
+,
+spot_archives AS (
+  SELECT archive, min(landed_at) AS landed_at,
+    CASE WHEN regexp_matches(archive, '^([^/]+)/([^/]+)/([^/]*?)_?([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv\.gz$')
+         THEN regexp_extract(archive, '^([^/]+)/([^/]+)/([^/]*?)_?([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv\.gz$', 2) END AS symbol,
+    CAST(try_strptime(regexp_extract(archive, '([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv\.gz$', 1), '%Y-%m-%d') AS DATE) AS date
+  FROM spot_trade_lines GROUP BY archive
+),
+contract_archives AS (
+  SELECT archive, min(landed_at) AS landed_at,
+    CASE WHEN regexp_matches(archive, '^([^/]+)/([^/]+)/([^/]*?)_?([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv\.gz$')
+         THEN regexp_extract(archive, '^([^/]+)/([^/]+)/([^/]*?)_?([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv\.gz$', 2) END AS symbol,
+    CAST(try_strptime(regexp_extract(archive, '([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv\.gz$', 1), '%Y-%m-%d') AS DATE) AS date
+  FROM contract_trade_lines GROUP BY archive
+),
+spot_first AS (
+  SELECT * FROM spot_archives WHERE symbol IS NOT NULL AND date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY landed_at, archive) = 1
+),
+contract_first AS (
+  SELECT * FROM contract_archives WHERE symbol IS NOT NULL AND date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY landed_at, archive) = 1
+)

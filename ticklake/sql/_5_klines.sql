@@ -53,3 +53,9 @@ k_klines AS (
   SELECT asset_type, freq, symbol, timestamp, open, high, low, close, volume, turnover
   FROM k_kept WHERE fetch_id IN (SELECT fetch_id FROM k_status WHERE chosen)
 )
+,
+pp_starts AS (
+  SELECT fetch_id, page_no, TRY_CAST(start_time AS BIGINT) AS s,
+         epoch_ms(CAST(unit_month AS TIMESTAMP)) AS lo, epoch_ms(CAST(unit_month + INTERVAL 1 MONTH AS TIMESTAMP)) AS hi
+  FROM k_scan WHERE regexp_matches(start_time, '^[+-]?[0-9]+$') AND TRY_CAST(start_time AS BIGINT) IS NOT NULL
+)

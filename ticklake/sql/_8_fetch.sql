@@ -11,7 +11,7 @@ fetch_classified AS (
 fetch_urls AS (
   SELECT url, any_value(data_type) AS data_type, count(*) AS attempts, min(requested_at) AS first_at,
          max(requested_at) AS last_at, bool_or(outcome = 'success') AS any_success,
-         arg_max(outcome, (requested_at, attempt_id)) AS last_outcome,
-         arg_max(http_status, (requested_at, attempt_id)) AS last_status
+         arg_max({'o': outcome}, (requested_at, attempt_id)).o AS last_outcome,
+         arg_max({'s': http_status}, (requested_at, attempt_id)).s AS last_status
   FROM fetch_classified GROUP BY url
 )

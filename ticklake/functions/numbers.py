@@ -11,9 +11,20 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 
+def _decimal_chars_only(text: Column) -> Column:
+    """True when text holds only digits, signs, dots and exponent marks (a cheap pre-check)."""
+    return (F.translate(text, "0123456789+-.eE", "") == "") & (text != "")
+
+
 def finite_double(text: Column) -> Column:
-    """Double value of decimal text, or null unless it is a finite number."""
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    """Double value of decimal text (exponent allowed), or null unless it is a finite number.
+
+    The character check rules out what the double cast would otherwise accept
+    (NaN, Infinity, hex floats, type suffixes); the cast itself rejects malformed
+    forms such as ``1.2.3`` or ``-``. Together they accept exactly
+    ``DECIMAL_PATTERN``, without running a regular expression per value.
+    """
+    value = F.when(_decimal_chars_only(text), text.try_cast("double"))
     return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
 
 

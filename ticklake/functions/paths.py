@@ -11,14 +11,26 @@ from ..constants import DEFAULT_API_BASE, DEFAULT_ARCHIVE_BASE, DEFAULT_LAKE_ROO
 ARCHIVE_PATTERN = r"^([^/]+)/([^/]+)/([^/]*?)_?([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv\.gz$"
 
 
+def _archive_parts(archive: Column) -> Column:
+    return F.split(archive, "/", -1)
+
+
+def _archive_ok(archive: Column) -> Column:
+    parts = _archive_parts(archive)
+    name = F.get(parts, 2)
+    return (F.size(parts) == 3) & (F.get(parts, 0) != "") & (F.get(parts, 1) != "") & name.endswith(".csv.gz") \
+        & (F.length(name) >= 17)
+
+
 def archive_symbol(archive: Column) -> Column:
-    """Symbol of a landed trade archive: its directory name."""
-    return F.when(archive.rlike(ARCHIVE_PATTERN), F.regexp_extract(archive, ARCHIVE_PATTERN, 2))
+    """Symbol of a landed trade archive ``<dir>/<SYMBOL>/<SYMBOL>[_]<yyyy-MM-dd>.csv.gz``: its folder name."""
+    return F.when(_archive_ok(archive) & archive_date(archive).isNotNull(), F.get(_archive_parts(archive), 1))
 
 
 def archive_date(archive: Column) -> Column:
-    """UTC date of a landed trade archive, from its file name."""
-    return F.try_to_date(F.regexp_extract(archive, ARCHIVE_PATTERN, 4), "yyyy-MM-dd")
+    """UTC date of a landed trade archive, from the ten characters before ``.csv.gz``."""
+    day = F.substring(archive, -17, 10)
+    return F.when(_archive_ok(archive) & day.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(day, "yyyy-MM-dd"))
 
 
 def trade_archive_url(market: Column, symbol: Column, day: Column, base: str = DEFAULT_ARCHIVE_BASE,

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import archive_date, archive_symbol, epoch_seconds_text_to_ts, finite_double, int64
+from .tables import spread
 
 SPOT_FIELD_COUNT = 5
 CONTRACT_FIELD_COUNT = 10
@@ -17,9 +18,10 @@ CONTRACT_FIELD_COUNT = 10
 
 def _data_lines(lines: DataFrame) -> DataFrame:
     """Drop each archive's header (line 1) and blank lines; split the rest into trimmed fields."""
-    text = F.regexp_replace("line", "\r$", "")
+    line = F.col("line")
+    text = F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
     return (
-        lines.filter(F.col("line_no") != 1)
+        spread(lines).filter(F.col("line_no") != 1)
         .withColumn("_text", text)
         .filter(F.trim(F.col("_text")) != "")
         .withColumn("_f", F.transform(F.split(F.col("_text"), ",", -1), lambda x: F.trim(x)))

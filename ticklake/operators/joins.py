@@ -1,0 +1,22 @@
+"""Broadcasting a join side only after its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension may hold and still be shipped to every executor. An exchange
+# lists thousands of instruments; this leaves room for two orders of magnitude.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` hinted for broadcast when it holds at most ``max_rows`` rows, else unchanged.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a large
+    side; beyond the bound the join is left to the planner (a shuffled
+    sort-merge join, re-planned at run time by adaptive execution).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -22,10 +22,11 @@ def finite_double(text: Column) -> Column:
     The character check rules out what the double cast would otherwise accept
     (NaN, Infinity, hex floats, type suffixes); the cast itself rejects malformed
     forms such as ``1.2.3`` or ``-``. Together they accept exactly
-    ``DECIMAL_PATTERN``, without running a regular expression per value.
+    ``DECIMAL_PATTERN``, without running a regular expression per value. Text of
+    those characters never casts to NaN, so only overflow to infinity is ruled out.
     """
-    value = F.when(_decimal_chars_only(text), text.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    value = text.try_cast("double")
+    return F.when(_decimal_chars_only(text) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def exact_decimal(text: Column, precision: int = 38, scale: int = 18) -> Column:

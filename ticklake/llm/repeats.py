@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +33,10 @@ NO_ID = -(1 << 63)
 HOT_SHARE = 1 / 1000
 HOT_SAMPLE = 0.02
 
-_RUNS = "gram long, context long, id long, tag int, start long, count long, repeated boolean"
+# A run's first window start, number of windows and whether it is repeated share one number, ordered by start.
+COUNT_BITS = 21
+
+_RUNS = "gram long, context long, id long, tag int, place long"
 
 
 @dataclass(frozen=True)
@@ -58,6 +62,15 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        F.hash(text_col).alias("tag"), F.col(text_col).alias("text"))
 
 
+def packed(start: np.ndarray, count: np.ndarray, repeated: np.ndarray) -> np.ndarray:
+    return (start << (COUNT_BITS + 1)) | (count << 1) | repeated
+
+
+def unpacked(place: np.ndarray) -> dict[str, np.ndarray]:
+    return {"start": place >> (COUNT_BITS + 1), "count": (place >> 1) & ((1 << COUNT_BITS) - 1),
+            "repeated": (place & 1).astype(bool)}
+
+
 def later_in_group(group: np.ndarray, ids: np.ndarray, tags: np.ndarray, starts: np.ndarray,
                    same_document: bool) -> np.ndarray:
     """Rows with an earlier row of the same group among those given."""
@@ -93,9 +106,9 @@ def _scan(unit: Unit):
             # Copies found here need no group, so they are spread instead of meeting in one partition.
             gram = np.where(repeated, mix(context + np.arange(len(context), dtype=np.uint64)), gram)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (gram.view(np.int64), context.view(np.int64), ids, tags, start,
-                                       last - first + 1, repeated)],
-                names=["gram", "context", "id", "tag", "start", "count", "repeated"])
+                [pa.array(x) for x in (gram.view(np.int64), context.view(np.int64), ids, tags,
+                                       packed(start, last - first + 1, repeated))],
+                names=["gram", "context", "id", "tag", "place"])
 
     return scan
 
@@ -109,20 +122,22 @@ def _hot_grams(texts: DataFrame, unit: Unit) -> list[int]:
 
 
 def runs_by_document(texts: DataFrame, unit: Unit) -> DataFrame:
-    """Per document its repeated and its open runs: (id, tag, runs: start, count, gram, repeated)."""
+    """Per document its repeated and its open runs: (id, tag, runs: place, gram), where only open runs have a gram."""
     hot = _hot_grams(texts, unit)
     lanes = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.col("gram").isin(hot) if hot else F.lit(False)
     runs = texts.mapInArrow(_scan(unit), _RUNS).withColumn(
         "lane", F.when(is_hot, F.pmod("context", F.lit(lanes))).otherwise(F.lit(0)))
-    place = F.struct("id", "start", "tag") if unit.same_document else F.col("id")
+    order = F.struct("id", "place", "tag") if unit.same_document else F.col("id")
     by_gram = Window.partitionBy("gram", "lane").orderBy("context").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)
     runs = (runs.withColumn("open", (F.first("context").over(by_gram) != F.last("context").over(by_gram)) | is_hot)
-            .withColumn("first", F.min(place).over(Window.partitionBy("gram", "lane", "context")))
-            .withColumn("repeated", F.col("repeated") | (place > F.col("first"))))
+            .withColumn("first", F.min(order).over(Window.partitionBy("gram", "lane", "context")))
+            .withColumn("repeated", (F.col("place") % 2 == 1) | (order > F.col("first"))))
+    place = F.when(F.col("repeated"), F.col("place").bitwiseOR(F.lit(1))).otherwise(F.col("place"))
     return (runs.where("repeated or open").groupBy("id", "tag")
-            .agg(F.collect_set(F.struct("start", "count", "gram", "repeated")).alias("runs")))
+            .agg(F.collect_set(F.struct(place.alias("place"), F.expr("if(repeated, null, gram)").alias("gram")))
+                 .alias("runs")))
 
 
 def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -139,7 +154,8 @@ def run_arrays(column: pa.Array, row: int) -> dict[str, np.ndarray]:
     """One document's list of run structs as arrays by field name."""
     low, high = column.offsets[row].as_py(), column.offsets[row + 1].as_py()
     values = column.values.slice(low, high - low)
-    return {f.name: values.field(k).to_numpy(zero_copy_only=False) for k, f in enumerate(values.type)}
+    fields = {f.name: pc.fill_null(values.field(k), 0).to_numpy() for k, f in enumerate(values.type)}
+    return fields | unpacked(fields["place"]) if "place" in fields else fields
 
 
 def spans_by_document(spans: DataFrame) -> DataFrame:

@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .repeats import Unit, keyed, later_in_group, merged, run_arrays, runs_by_document, spans_by_document, with_runs
+from .repeats import Unit, keyed, later_in_group, merged, packed, run_arrays, runs_by_document, with_runs
 from .text_arrays import SpanHash, chunks, flat, mix
 
 MIN_WORDS = 13
 
-_EXTENDED = "window long, id long, tag int, start long, count long, repeated boolean"
+_EXTENDED = "window long, id long, tag int, place long"
 
 
 def _extend(unit: Unit):
@@ -35,7 +35,7 @@ def _extend(unit: Unit):
             own = [run_arrays(runs, row) for row in rows]
             doc = np.repeat(rows, [len(x["start"]) for x in own])
             start, count = (np.concatenate([x[k] for x in own]) for k in ("start", "count"))
-            done = np.concatenate([x["repeated"] for x in own]).astype(bool)
+            done = np.concatenate([x["repeated"] for x in own])
             ids, tags = part.column("id").to_numpy(), part.column("tag").to_numpy()
             yield _windows(mix(np.flatnonzero(done).astype(np.uint64)), ids[doc[done]], tags[doc[done]],
                            start[done], count[done], np.ones(done.sum(), dtype=bool))
@@ -54,8 +54,9 @@ def _extend(unit: Unit):
 
 
 def _windows(window, ids, tags, start, count, repeated) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in (window.view(np.int64), ids, tags, start, count, repeated)],
-                                      names=["window", "id", "tag", "start", "count", "repeated"])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(x) for x in (window.view(np.int64), ids, tags, packed(start, count, repeated))],
+        names=["window", "id", "tag", "place"])
 
 
 def _cut(length: int):
@@ -82,6 +83,10 @@ def _cut(length: int):
     return cut
 
 
+def places_by_document(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("id", "tag").agg(F.collect_set(F.struct("place")).alias("runs"))
+
+
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                              min_words: int = MIN_WORDS) -> DataFrame:
     """Remove every word covered by a ``min_words`` window that a document with a smaller id also holds.
@@ -98,7 +103,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     texts = keyed(docs, id_col, text_col)
     windows = with_runs(texts, runs_by_document(texts, unit)).mapInArrow(_extend(unit), _EXTENDED)
     first = F.min("id").over(Window.partitionBy("window"))
-    spans = windows.withColumn("first", first).where(F.col("repeated") | (F.col("id") > F.col("first")))
-    out = with_runs(texts, spans_by_document(spans)).mapInArrow(
+    spans = windows.withColumn("first", first).where((F.col("place") % 2 == 1) | (F.col("id") > F.col("first")))
+    out = with_runs(texts, places_by_document(spans)).mapInArrow(
         _cut(min_words), "id long, n_words long, n_removed long, kept string")
     return out.withColumn("id", F.expr(f"nullif(id, {-(1 << 63) + 1} - 1)")).withColumnRenamed("id", id_col)

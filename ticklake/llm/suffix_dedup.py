@@ -61,7 +61,7 @@ def _contexts(length: int):
             rows = []
             for row in np.flatnonzero(runs.is_valid().to_numpy(zero_copy_only=False)):
                 own, text = run_arrays(runs, row), data[offsets[row]:offsets[row + 1]]
-                done = own["repeated"].astype(bool)
+                done = own["repeated"]
                 first, end = merged(own["start"][done], (own["start"] + own["count"])[done])
                 rows += [(int(ids[row] ^ a), ids[row], tags[row], a, b - a, None) for a, b in zip(first, end)]
                 rows += [(g, ids[row], tags[row], a, n, text[a:a + n + length - 1].tobytes()) for g, a, n in

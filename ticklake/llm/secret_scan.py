@@ -63,8 +63,8 @@ def labelled_samples(docs: DataFrame, text_col: str = "text") -> DataFrame:
                     values += plain
                     labels += [False] * len(plain)
                     if kind < 3:
-                        values += re.findall(r"[A-Za-z0-9+/_=-]+$", text[start:end])
-                        labels += [True] * (len(values) - len(labels))
+                        values.append(re.split("[ :=\"']", text[start:end].rstrip("="))[-1])
+                        labels.append(True)
                         at = max(at, end)
             yield pa.RecordBatch.from_arrays([pa.array(values, pa.string()), pa.array(labels, pa.bool_())],
                                              names=["value", "secret"])

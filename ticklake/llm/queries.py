@@ -89,4 +89,5 @@ def web_archive(spark: SparkSession, root: str) -> DataFrame:
     """All pages written to WARC files below the shared checkpoint folder, and what reads back, without payloads."""
     folder = run_dir(spark, "warc")
     warc.write_warc(_table(spark, root, "pages"), folder)
-    return warc.read_warc(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return warc.read_warc(spark, folder, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

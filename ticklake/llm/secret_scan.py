@@ -32,6 +32,8 @@ MIN_RATIO = 6.0
 # The models are fitted on about this many documents at most.
 TRAINING_DOCUMENTS = 20_000
 
+PRIOR = 5.0
+
 _ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _CODES = np.full(256, len(_ALPHABET), np.int64)  # anything else is one further character
 _CODES[np.frombuffer(_ALPHABET.encode(), np.uint8)] = np.arange(len(_ALPHABET))
@@ -75,8 +77,9 @@ def labelled_samples(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def train(samples: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of every character transition, from labelled (value, secret) rows.
 
-    Only the counts of character pairs reach the driver. Pairs never seen count
-    as half a time, so without samples of secrets every transition is equally likely.
+    Only the counts of character pairs reach the driver. Every pair counts as seen
+    ``PRIOR`` times more, so a secret that hides among the identifiers' samples
+    does not vouch for itself, and without samples all transitions are equally likely.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, _SIZE * _SIZE), np.int64)
@@ -87,7 +90,7 @@ def train(samples: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(secret), pa.array(pair), pa.array(totals[secret, pair])],
                                          names=["secret", "pair", "n"])
 
-    counts = np.full((2, _SIZE * _SIZE), 0.5)
+    counts = np.full((2, _SIZE * _SIZE), PRIOR)
     for r in samples.mapInArrow(count, "secret long, pair long, n long").groupBy("secret", "pair").agg(
             F.sum("n").alias("n")).collect():
         counts[r.secret, r.pair] += r.n

@@ -160,8 +160,11 @@ _READ = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_byte
                    ("payload", pa.binary())])
 
 
-def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of the files in the manifest, digests verified; payload is null for revisits."""
+def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
+    """Every record of the files in the manifest, digests verified.
+
+    payload is null for revisits, and for all records if ``payloads`` is false.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(f"{folder}/files")
         for batch in batches:
@@ -169,7 +172,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
                 with store.open_input_stream(f"{base}/{name}", compression=None) as raw, gzip.GzipFile(fileobj=raw) as stream:
                     held, size = [], 0
                     for record in _records(stream):
-                        held.append(record)
+                        held.append(record if payloads else (*record[:-1], None))
                         size += record[2]
                         if size >= 4 << 20:
                             yield _batch(held)
@@ -177,7 +180,9 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
                     if held:
                         yield _batch(held)
 
-    return spark.read.parquet(f"{folder}/manifest").select("file").repartition("file").mapInArrow(
+    # A fixed number of partitions: the list of files is tiny and would be joined into one task.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return spark.read.parquet(f"{folder}/manifest").select("file").repartition(tasks, "file").mapInArrow(
         read, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, "
               "refers_to long, payload binary")
 

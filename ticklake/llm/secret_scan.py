@@ -32,7 +32,7 @@ MIN_RATIO = 6.0
 # The models are fitted on about this many documents at most.
 TRAINING_DOCUMENTS = 20_000
 
-PRIOR = 5.0
+PRIOR = 10.0
 
 _ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _CODES = np.full(256, len(_ALPHABET), np.int64)  # anything else is one further character
@@ -77,9 +77,10 @@ def labelled_samples(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def train(samples: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of every character transition, from labelled (value, secret) rows.
 
-    Only the counts of character pairs reach the driver. Every pair counts as seen
-    ``PRIOR`` times more, so a secret that hides among the identifiers' samples
-    does not vouch for itself, and without samples all transitions are equally likely.
+    Only the counts of character pairs reach the driver. Each character's
+    transitions start from ``PRIOR`` draws by plain character frequency, and one
+    sighting of each pair is set aside, so a secret hidden among the identifiers
+    does not vouch for itself. Without samples all transitions are equally likely.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, _SIZE * _SIZE), np.int64)
@@ -90,12 +91,15 @@ def train(samples: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(secret), pa.array(pair), pa.array(totals[secret, pair])],
                                          names=["secret", "pair", "n"])
 
-    counts = np.full((2, _SIZE * _SIZE), PRIOR)
+    counts = np.zeros((2, _SIZE * _SIZE))
     for r in samples.mapInArrow(count, "secret long, pair long, n long").groupBy("secret", "pair").agg(
             F.sum("n").alias("n")).collect():
         counts[r.secret, r.pair] += r.n
-    shares = counts.reshape(2, _SIZE, _SIZE)
-    logs = np.log(shares / shares.sum(axis=2, keepdims=True)).reshape(2, -1)
+    pairs = counts.reshape(2, _SIZE, _SIZE)
+    single = pairs.sum(axis=1, keepdims=True) + 0.5
+    single /= single.sum(axis=2, keepdims=True)
+    pairs = np.maximum(pairs - 1, 0)
+    logs = np.log((pairs + PRIOR * single) / (pairs.sum(axis=2, keepdims=True) + PRIOR)).reshape(2, -1)
     return logs[1] - logs[0]
 
 

@@ -29,7 +29,7 @@ MIN_TEXTS = 10
 CONSTANT = 0.5
 SIMILAR = 0.6
 
-_FIELD = re.compile(rb"\S*[0-9]\S*")
+_FIELD = re.compile(rb"(?<!\S)[^\s0-9]*[0-9]\S*")
 _WILD = b"<*>"
 
 # Table that tells tasks which leaves recur: 1 MB whatever the corpus holds. More leaves only make it less selective.

@@ -22,6 +22,9 @@ DAY_SERIAL_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
 # Spreadsheet day serials count days from 1899-12-30; that day is this many seconds before the epoch.
 DAY_SERIAL_EPOCH_OFFSET_S = 25569 * 86400
 
+# Seconds from the epoch that a timestamp, a 64-bit count of microseconds, can hold.
+MAX_EPOCH_S = (1 << 63) // 1_000_000
+
 
 def _offset_seconds(zone: Column) -> Column:
     """Seconds east of UTC for '', 'Z' or '+hh:mm' / '-hh:mm'."""
@@ -63,8 +66,10 @@ def sheet_time(text: Column) -> Column:
             F.lit("yyyy-MM-dd HH:mm:ss"),
         )
 
-    serial_seconds = F.round(text.try_cast("decimal(38,12)") * F.lit(86400), 0).cast("bigint")
-    serial = F.timestamp_seconds(serial_seconds - F.lit(DAY_SERIAL_EPOCH_OFFSET_S))
+    days = text.try_cast("decimal(38,12)")
+    serial_seconds = F.round(days * F.lit(86400), 0).cast("bigint")
+    serial = F.when(F.abs(days) < MAX_EPOCH_S // 86400,
+                    F.timestamp_seconds(serial_seconds - F.lit(DAY_SERIAL_EPOCH_OFFSET_S)))
     return (
         F.when(text.rlike(SHEET_WALL_PATTERN), wall(SHEET_WALL_PATTERN))
         .when(text.rlike(SHEET_ISO_PATTERN), wall(SHEET_ISO_PATTERN))
@@ -82,11 +87,17 @@ def from_epoch_millis(ms: Column) -> Column:
 
 
 def epoch_seconds_text_to_ts(text: Column) -> Column:
-    """Instant of decimal epoch-seconds text (exponent allowed), truncated to microseconds."""
+    """Instant of decimal epoch-seconds text, truncated to microseconds; null where no timestamp can hold it."""
     from .numbers import exact_decimal
 
-    micros = F.floor(exact_decimal(text) * F.lit(1_000_000)).cast("bigint")
-    return F.timestamp_micros(micros)
+    seconds = exact_decimal(text)
+    micros = F.floor(seconds * F.lit(1_000_000)).cast("bigint")
+    return F.when(F.abs(seconds) < MAX_EPOCH_S, F.timestamp_micros(micros))
+
+
+def millis_to_ts(ms: Column) -> Column:
+    """Instant of epoch milliseconds, null where no timestamp can hold it."""
+    return F.when(ms.between(-MAX_EPOCH_S * 1000, MAX_EPOCH_S * 1000), F.timestamp_millis(ms))
 
 
 def month_start(day_or_ts: Column) -> Column:

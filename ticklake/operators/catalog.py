@@ -1,8 +1,7 @@
 """Instrument catalog: skip filler entries, clamp listings, parse symbols, filter and deduplicate.
 
-The catalog is a dimension bounded by the number of instruments an exchange
-lists (thousands), so joins against it broadcast it once its size is checked
-(:func:`ticklake.operators.joins.small_side`).
+Joins against the catalog carry no hints: Spark broadcasts it when its measured
+size allows.
 """
 
 from __future__ import annotations

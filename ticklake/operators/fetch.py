@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..constants import MAX_ATTEMPTS, RETRYABLE_STATUSES
@@ -69,3 +69,26 @@ def final_status(classified: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Dat
         .otherwise(F.lit("pending"))
     )
     return per_url(classified).select("url", "data_type", "attempts", "first_at", "last_at", state.alias("state"))
+
+
+def latency(classified: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Per service host and day: downloads, attempts, retries and seconds from first request to outcome.
+
+    A download ends with an outcome that is not retryable, or with its last allowed attempt.
+    """
+    order = Window.partitionBy("url").orderBy("requested_at", "attempt_id")
+    settled = (F.col("outcome") != "retryable").cast("int")
+    runs = classified.withColumn("_run", F.coalesce(F.sum(settled).over(
+        order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    place = F.row_number().over(Window.partitionBy("url", "_run").orderBy("requested_at", "attempt_id"))
+    downloads = runs.withColumn("_part", F.floor((place - 1) / max_attempts)).groupBy("url", "_run", "_part").agg(
+        F.count(F.lit(1)).alias("n"), F.max(settled).alias("settled"),
+        F.min("requested_at").alias("first"), F.max("requested_at").alias("last"))
+    service = F.when(F.col("url").contains("://"), F.lower(F.regexp_extract("url", "://([^/?#:]*)", 1)))
+    seconds = F.when((F.col("settled") == 1) | (F.col("n") == max_attempts),
+                     (F.unix_micros("last") - F.unix_micros("first")) / 1_000_000)
+    return downloads.select(service.alias("service"), F.to_date("first").alias("day"), "n", seconds.alias("s")).groupBy(
+        "service", "day").agg(
+        F.count(F.lit(1)).alias("downloads"), F.sum("n").alias("attempts"),
+        (F.sum("n") - F.count(F.lit(1))).alias("retries"), F.count("s").alias("finished"),
+        F.avg("s").alias("avg_seconds"), F.max("s").alias("max_seconds"))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import lit_ts
-from ..operators.joins import small_side
 from .units import monthly_units, whole_days
 
 UNIT_KEY = ["asset_type", "data_type", "symbol", "freq", "period_start"]
@@ -130,7 +129,7 @@ def trade_day_coverage(listings: DataFrame, archives: DataFrame, inv: DataFrame,
     symbols = landed.select("asset_type", "symbol").unionByName(inv_symbols).distinct()
     lo = F.greatest(F.to_date("start_date"), F.lit(span_start))
     hi = F.least(F.to_date("end_date"), F.lit(span_end))
-    expected = small_side(listings).select(
+    expected = listings.select(
         "asset_type", F.col("id").alias("symbol"), lo.alias("_lo"), hi.alias("_hi")
     ).filter(F.col("_lo") <= F.col("_hi")).select(
         "asset_type", "symbol", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).alias("date")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ..constants import CONTRACT_QUOTES, DATA_TYPES, FREQS, MARKETS, SPOT_QUOTES
 from ..functions import history_end, history_start, request_time
-from ..operators.joins import small_side
 
 
 def to_utc(requests: DataFrame) -> DataFrame:
@@ -60,7 +59,7 @@ def _catalog_join(left: DataFrame, instruments: DataFrame, on_id: bool) -> DataF
     )
     if on_id:
         cond = cond & (F.col("l.symbol") == F.col("i.id"))
-    return left.alias("l").join(small_side(instruments).alias("i"), cond, "inner")
+    return left.alias("l").join(instruments.alias("i"), cond, "inner")
 
 
 def symbol_select(requests: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -91,7 +90,7 @@ def unknown_symbols(requests: DataFrame, instruments: DataFrame) -> DataFrame:
     listed = scope.filter(F.size("symbols") > 0).select(
         "request_id", "asset_type", "quote_currency", F.explode("symbols").alias("symbol")
     ).distinct()
-    known = small_side(instruments.select("asset_type", "filter_quote", F.col("id").alias("symbol")))
+    known = instruments.select("asset_type", "filter_quote", F.col("id").alias("symbol"))
     missing = listed.alias("l").join(
         known.alias("k"),
         (F.col("l.asset_type") == F.col("k.asset_type"))

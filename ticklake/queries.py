@@ -469,3 +469,18 @@ def funding_sink(spark: SparkSession, root: str) -> DataFrame:
 
 def funding_latest_rates(spark: SparkSession, root: str) -> DataFrame:
     return funding_ops.latest_rates(_funding_rows(spark, root))
+
+
+def trade_volume_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Trade count, volume, notional and average price per market, symbol and UTC day."""
+    return bar_ops.volume_by_day(bar_ops.trades_for_bars(_spot(spark, root), _contract(spark, root), notionals=True))
+
+
+def funding_rate_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Funding stamps missing from each exported symbol's eight-hour schedule."""
+    return funding_ops.rate_gaps(_funding_rows(spark, root))
+
+
+def fetch_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Downloads, retries and time to the final outcome per service and day."""
+    return fetch_ops.latency(_attempts(spark, root))

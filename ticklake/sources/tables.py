@@ -28,15 +28,3 @@ SCHEMAS = {
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landing table ``<root>/<name>.parquet`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that Spark reads in fewer tasks than it has cores.
-
-    Large inputs split into many tasks on their own and are returned unchanged;
-    a small file with a single row group would otherwise be parsed by one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import archive_date, archive_symbol, epoch_seconds_text_to_ts, finite_double, int64
-from .tables import spread
+from ..functions import archive_date, archive_symbol, epoch_seconds_text_to_ts, finite_double, int64, millis_to_ts
 
 SPOT_FIELD_COUNT = 5
 CONTRACT_FIELD_COUNT = 10
@@ -21,7 +20,7 @@ def _data_lines(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     text = F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
     return (
-        spread(lines).filter(F.col("line_no") != 1)
+        lines.filter(F.col("line_no") != 1)
         .withColumn("_text", text)
         .filter(F.trim(F.col("_text")) != "")
         .withColumn("_f", F.transform(F.split(F.col("_text"), ",", -1), lambda x: F.trim(x)))
@@ -63,7 +62,7 @@ def parse_spot_lines(lines: DataFrame) -> DataFrame:
         "archive", "landed_at", "line_no", "line", "symbol", "date",
         *_typed(F.col("reason"), values),
         "reason",
-    ).withColumn("event_time", F.timestamp_millis("timestamp"))
+    ).withColumn("event_time", millis_to_ts(F.col("timestamp")))
 
 
 def parse_contract_lines(lines: DataFrame) -> DataFrame:

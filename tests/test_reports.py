@@ -57,3 +57,11 @@ def test_downloads_end_with_an_outcome_or_the_fifth_attempt(spark):
     found = {r.service: tuple(r)[1:] for r in fetch.latency(fetch.classify(table)).collect()}
     assert found == {"archive.test": (dt.date(2024, 1, 1), 4, 9, 5, 3, 5 / 3, 4.0),
                      None: (dt.date(2024, 1, 2), 1, 1, 0, 1, 0.0, 0.0)}
+
+
+def test_prices_far_from_the_median_of_the_day(spark):
+    lines = [f"{k},17041536{k:02d}000,{p},1.0,buy" for k, p in enumerate([1.0, 1.1, 1.2, 0.0, 1.3, 1.1])]
+    _, contract = _trades(spark)
+    spot = parse_spot_lines(_lines(spark, "spot/XUSDT/XUSDT_2024-01-02.csv.gz", lines))
+    found = bars.price_outliers(bars.trades_for_bars(spot, contract)).collect()
+    assert [(r.market, r.trade_id, r.price, r.median_price, r.n_trades) for r in found] == [("spot", "3", 0.0, 1.1, 6)]

@@ -1,5 +1,6 @@
 """Incremental loaders end where the batch jobs end, across micro-batches and a restart."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -65,3 +66,18 @@ def test_bars_stream_equals_batch(spark, small_dir, scratch):
     want = queries.ohlcv_bars(spark, small_dir)
     ok, why = same_rows(got.toPandas(), want.select(*got.columns).toPandas())
     assert ok, why
+
+
+def test_kline_month_loses_its_bars_when_its_fetch_turns_out_failed(spark, scratch):
+    """Made-up pages: a usable first page, and in the next batch the error that ended the same fetch."""
+    prepare(spark)
+    at, month = dt.datetime(2024, 2, 1), dt.date(2024, 1, 1)
+    bodies = ['{"retCode":0,"result":{"list":[["1704067200000","1","2","1","2","3","4"]]}}', '{"retCode":10006,"result":{}}']
+    landing, lake, ckpt = (os.path.join(scratch, n) for n in ("landing", "lake", "ckpt"))
+    held = []
+    for page, body in enumerate(bodies):
+        spark.createDataFrame([(1, "spot", "XUSDT", "5m", month, page, at, body)], SCHEMAS["kline_pages"]).coalesce(
+            1).write.mode("append").parquet(landing)
+        held.append(stream_kline_refresh(spark, _stream(spark, SCHEMAS["kline_pages"], landing), LakeLayout(lake),
+                                         ckpt).count())
+    assert held == [1, 0]

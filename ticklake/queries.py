@@ -476,6 +476,11 @@ def trade_volume_by_day(spark: SparkSession, root: str) -> DataFrame:
     return bar_ops.volume_by_day(bar_ops.trades_for_bars(_spot(spark, root), _contract(spark, root), notionals=True))
 
 
+def price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Trades priced far from their symbol's median of the day."""
+    return bar_ops.price_outliers(bar_ops.trades_for_bars(_spot(spark, root), _contract(spark, root)))
+
+
 def funding_rate_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Funding stamps missing from each exported symbol's eight-hour schedule."""
     return funding_ops.rate_gaps(_funding_rows(spark, root))

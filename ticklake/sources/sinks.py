@@ -60,20 +60,28 @@ def with_kline_partitions(klines: DataFrame) -> DataFrame:
         "month", F.date_format("timestamp", "yyyy-MM"))
 
 
-def write_klines(klines: DataFrame, path: str) -> None:
+def write_klines(klines: DataFrame, path: str, emptied: DataFrame | None = None) -> None:
     """Store klines by (market, interval code, month, symbol): one file per unit, sorted by start.
 
     A unit is one symbol-month at one frequency, at most 44,640 one-minute bars,
     so one task per unit is bounded. The interval code, not the frequency text,
     names the folder, so 1m and 1M never collide on case-insensitive storage.
+
+    ``emptied`` names units (asset_type, symbol, freq, unit_month) that hold no bars
+    any more. Each gets one row without a time, which replaces its old content and
+    which readers drop.
     """
     df = with_kline_partitions(klines).select(*_columns(KLINES_SCHEMA))
+    if emptied is not None:
+        df = df.unionByName(emptied.select(
+            "asset_type", "symbol", "freq", freq_code(F.col("freq")).alias("interval_code"),
+            F.date_format("unit_month", "yyyy-MM").alias("month")), allowMissingColumns=True)
     df = df.repartition(*KLINE_PARTITIONS).sortWithinPartitions(*KLINE_PARTITIONS, "timestamp")
     _replace_partitions(df, path, KLINE_PARTITIONS)
 
 
 def read_klines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(KLINES_SCHEMA).parquet(path)
+    return spark.read.schema(KLINES_SCHEMA).parquet(path).filter(F.col("timestamp").isNotNull())
 
 
 def write_funding(rows: DataFrame, path: str) -> None:

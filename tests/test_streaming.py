@@ -3,12 +3,15 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ticklake import queries
-from ticklake.jobs.ingest import LakeLayout
+from ticklake.jobs.ingest import REJECTED_LINES_SCHEMA, LakeLayout
 from ticklake.session import prepare
+from ticklake.sources.sinks import read_trades
 from ticklake.sources.tables import SCHEMAS, read_table
+from ticklake.streaming import bars as bar_stream
 from ticklake.streaming.bars import stream_ohlcv_bars
 from ticklake.streaming.klines import stream_kline_refresh
 from ticklake.streaming.trades import stream_spot_trades
@@ -81,3 +84,55 @@ def test_kline_month_loses_its_bars_when_its_fetch_turns_out_failed(spark, scrat
         held.append(stream_kline_refresh(spark, _stream(spark, SCHEMAS["kline_pages"], landing), LakeLayout(lake),
                                          ckpt).count())
     assert held == [1, 0]
+
+
+def test_first_landing_without_valid_lines_takes_its_day_over(spark, scratch):
+    """Made-up archives: a trade lands, and later the archive that had landed first, with a bad line only."""
+    prepare(spark)
+    landing, table, ckpt = (os.path.join(scratch, n) for n in ("landing", "lake", "ckpt"))
+    inventory = queries.inventory(spark.createDataFrame([], SCHEMAS["lake_files"]))
+    header = "id,timestamp,price,volume,side"
+    landed = [("spot/XUSDT/XUSDT_2024-01-01.csv.gz", dt.datetime(2024, 1, 3), "1,1704067200000,1,2,buy"),
+              ("spot/XUSDT/XUSDT2024-01-01.csv.gz", dt.datetime(2024, 1, 2), "broken")]
+    held = []
+    for archive, at, line in landed:
+        rows = [(archive, at, 1, header), (archive, at, 2, line)]
+        spark.createDataFrame(rows, SCHEMAS["spot_trade_lines"]).coalesce(1).write.mode("append").parquet(landing)
+        got = stream_spot_trades(spark, _stream(spark, SCHEMAS["spot_trade_lines"], landing), inventory,
+                                 LakeLayout(table), ckpt)
+        rejected = read_trades(spark, LakeLayout(table).rejects("spot_trades"), REJECTED_LINES_SCHEMA)
+        held.append((got.count(), rejected.count()))
+    assert held == [(1, 0), (0, 1)]
+
+
+def _bar_lines(spark, archive, at, millis):
+    rows = [(archive, at, 1, "id,timestamp,price,volume,side", "spot"), (archive, at, 2, f"7,{millis},1,2,buy", "spot")]
+    return spark.createDataFrame(rows, "archive string, landed_at timestamp, line_no int, line string, market string")
+
+
+def test_bars_follow_a_trade_to_another_month(spark, scratch):
+    """Made-up copies of one trade: the one that landed first arrives second and moves it to February.
+
+    The second batch also runs again after it had stopped between its two writes.
+    """
+    prepare(spark)
+    later = _bar_lines(spark, "spot/XUSDT/XUSDT_2024-01-15.csv.gz", dt.datetime(2024, 3, 3), 1705312800000)
+    first = _bar_lines(spark, "spot/XUSDT/XUSDT_2024-02-15.csv.gz", dt.datetime(2024, 3, 2), 1707991200000)
+    writes = []
+
+    def stop_after_winners(df, parts, path):
+        writes.append(path)
+        if len(writes) == 4:
+            raise InterruptedError("stopped before the bars were written")
+        replace(df, parts, path)
+
+    replace = bar_stream._replace
+    handle = bar_stream._batch_handler(spark, scratch)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(bar_stream, "_replace", stop_after_winners)
+        handle(later, 0)
+        with pytest.raises(InterruptedError):
+            handle(first, 1)
+    handle(first, 1)
+    bars = bar_stream._read(spark, f"{scratch}/bars", bar_stream.BARS_SCHEMA).filter("freq = '1m'").collect()
+    assert [b.start for b in bars] == [dt.datetime(2024, 2, 15, 10, 0)]

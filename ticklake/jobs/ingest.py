@@ -2,28 +2,39 @@
 
 Each job writes its table with whole-unit replacement, a rejects table for rows
 that do not parse, and ledger rows (one per unit, appended after the data write
-commits, so a unit counts as stored only once its files are complete).
+commits, so a unit counts as stored only once its files are complete). The next
+run reads the ledger and skips what is stored; a kline month stored before it
+ended is loaded again. Repeating a run leaves data, rejects and ledger as they were.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions import lit_ts
 from ..operators import funding as funding_ops
 from ..operators import klines as kline_ops
 from ..operators import trades as trade_ops
 from ..plans.lake import stored_trade_days
-from ..session import prepare
+from ..session import prepare, settled
 from ..sources import sinks
 from ..sources.funding import scan_funding_links, scan_funding_sheets
 from ..sources.klines import parse_pages, scan_bars
+from ..sources.tables import read_or_empty
 from ..sources.trades import parse_contract_lines, parse_spot_lines
 
+LEDGER_SCHEMA = (
+    "asset_type string, data_type string, symbol string, freq string, period_start date, status string, "
+    "n_rows bigint, fetched_at timestamp"
+)
 LEDGER_COLUMNS = ["asset_type", "data_type", "symbol", "freq", "period_start", "status", "n_rows", "fetched_at"]
+UNIT_COLUMNS = LEDGER_COLUMNS[:5]
+REJECTED_LINES_SCHEMA = "archive string, line_no int, line string, reason string, date date, symbol string"
 
 
 @dataclass(frozen=True)
@@ -54,6 +65,16 @@ class KlineBatch:
     klines: DataFrame
 
 
+def read_ledger(spark: SparkSession, lake: LakeLayout) -> DataFrame:
+    return read_or_empty(spark, lake.ledger, LEDGER_SCHEMA)
+
+
+def _note(units: DataFrame, lake: LakeLayout) -> None:
+    sinks.append_new(units.select(*LEDGER_COLUMNS), lake.ledger, LEDGER_COLUMNS)
+
+
+# ---------------------------------------------------------------- klines
+
 def kline_batch(kline_pages: DataFrame) -> KlineBatch:
     """Parse, type, range-filter and deduplicate landed pages; choose each unit's fetch."""
     pages = parse_pages(kline_pages)
@@ -66,21 +87,34 @@ def kline_batch(kline_pages: DataFrame) -> KlineBatch:
 
 def kline_ledger(status: DataFrame) -> DataFrame:
     """One ledger row per unit: its chosen fetch, or else its latest fetch's failure."""
-    from pyspark.sql import Window
-
     w = Window.partitionBy(*kline_ops.UNIT).orderBy(
         F.col("chosen").desc(), F.col("fetched_at").desc(), F.col("fetch_id").desc())
     latest = status.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
     return latest.select(
         "asset_type", F.lit("klines").alias("data_type"), "symbol", "freq",
-        F.col("unit_month").alias("period_start"), "status", F.col("n_bars").alias("n_rows"), "fetched_at",
+        F.col("unit_month").alias("period_start"), "status", F.col("n_bars").alias("n_rows"), "fetched_at", "fetch_id",
     )
 
 
-def ingest_klines(spark: SparkSession, kline_pages: DataFrame, lake: LakeLayout) -> DataFrame:
-    """Store each unit's latest usable fetch as klines; failed or empty fetches leave units alone.
+def kline_actions(units: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Add ``action`` to the rows of :func:`kline_ledger`, given what the lake's ledger holds.
 
-    Returns the klines table as it reads back.
+    load: the unit is not stored yet. skip: its stored fetch was made after the month
+    ended. refresh: it was made earlier. Null where the unit has no usable fetch.
+    """
+    key = ["asset_type", "symbol", "freq", "period_start"]
+    stored = ledger.filter((F.col("data_type") == "klines") & (F.col("status") == "ok")).groupBy(*key).agg(
+        F.max("fetched_at").alias("_stored"))
+    ended = F.col("_stored") >= F.add_months("period_start", 1).cast("timestamp")
+    action = F.when(F.col("_stored").isNull(), "load").when(ended, "skip").otherwise("refresh")
+    return units.join(stored, key, "left").withColumn("action", F.when(F.col("status") == "ok", action)).drop("_stored")
+
+
+def load_klines(spark: SparkSession, kline_pages: DataFrame, lake: LakeLayout) -> DataFrame:
+    """Store the latest usable fetch of each unit that is missing or was stored before its month ended.
+
+    Failed or empty fetches leave units alone. Returns one row per landed unit with
+    the ledger's columns and the action taken.
     """
     prepare(spark)
     batch = kline_batch(kline_pages)
@@ -88,28 +122,26 @@ def ingest_klines(spark: SparkSession, kline_pages: DataFrame, lake: LakeLayout)
     pages = batch.pages.drop("bars").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         kept = kline_ops.first_arrivals(typed)
-        status = kline_ops.fetch_status(pages, kept)
-        klines = kline_ops.chosen_bars(kept, status).select(*kline_ops.KLINE_COLUMNS)
-        sinks.write_klines(klines, lake.table("klines"))
-        rejected = kline_ops.rejects(pages, typed)
-        sinks.append(rejected, lake.rejects("klines"))
-        sinks.append(kline_ledger(status).select(*LEDGER_COLUMNS), lake.ledger)
+        latest = kline_ledger(kline_ops.fetch_status(pages, kept))
+        units = settled(kline_actions(latest, read_ledger(spark, lake)), "kline_units")
+        todo = units.filter(F.col("action").isin("load", "refresh")).select("fetch_id")
+        sinks.write_klines(kept.join(todo, "fetch_id", "left_semi").select(*kline_ops.KLINE_COLUMNS),
+                           lake.table("klines"))
+        sinks.append_new(kline_ops.rejects(pages, typed), lake.rejects("klines"), ["fetch_id", "page_no", "pos"])
+        _note(units.filter(~F.col("action").eqNullSafe("skip")), lake)
     finally:
         typed.unpersist()
         pages.unpersist()
-    return sinks.read_klines(spark, lake.table("klines")).select(*kline_ops.KLINE_COLUMNS)
+    return units
 
 
-def _trade_ledger(todo: DataFrame, valid: DataFrame, market: str) -> DataFrame:
-    counts = valid.groupBy("symbol", "date").agg(F.count(F.lit(1)).alias("n_rows"))
-    return todo.join(counts, ["symbol", "date"], "left").select(
-        F.lit(market).alias("asset_type"), F.lit("trades").alias("data_type"), "symbol",
-        F.lit(None).cast("string").alias("freq"), F.col("date").alias("period_start"),
-        F.when(F.col("n_rows") > 0, F.lit("ok")).otherwise(F.lit("empty")).alias("status"),
-        F.coalesce(F.col("n_rows"), F.lit(0)).alias("n_rows"),
-        F.col("landed_at").alias("fetched_at"),
-    )
+def ingest_klines(spark: SparkSession, kline_pages: DataFrame, lake: LakeLayout) -> DataFrame:
+    """Load landed pages (see :func:`load_klines`); returns the klines table as it reads back."""
+    load_klines(spark, kline_pages, lake)
+    return sinks.read_klines(spark, lake.table("klines")).select(*kline_ops.KLINE_COLUMNS)
+
 
+# ---------------------------------------------------------------- trades
 
 SPOT_TABLE_COLUMNS = ["symbol", "date", "line_no", "id", "timestamp", "price", "volume", "side", "event_time"]
 CONTRACT_TABLE_COLUMNS = ["symbol", "date", "line_no", "timestamp", "line_symbol", "side", "size", "price",
@@ -117,38 +149,64 @@ CONTRACT_TABLE_COLUMNS = ["symbol", "date", "line_no", "timestamp", "line_symbol
                           "event_time"]
 
 
-def trades_to_load(lines: DataFrame, inventory: DataFrame, market: str) -> DataFrame:
-    """Archives to load: the first landing of each symbol-day not yet stored non-empty."""
+def _trade_schema(market: str) -> str:
+    return sinks.SPOT_TRADES_SCHEMA if market == "spot" else sinks.CONTRACT_TRADES_SCHEMA
+
+
+def load_trades(spark: SparkSession, lines: DataFrame, market: str, lake: LakeLayout,
+                stored: DataFrame | None = None, wanted: DataFrame | None = None) -> DataFrame:
+    """Load the first landed archive of each symbol-day that the lake's ledger does not hold.
+
+    ``stored`` names further symbol-days (symbol, date) to skip, and ``wanted`` the only
+    ones to load. Lines are parsed only for archives that are loaded. Symbol and date
+    come from the archive name; every valid line is kept, repeats included. Returns one
+    row per symbol-day with the ledger's columns and the action taken (load or skip).
+    """
+    prepare(spark)
     chosen = trade_ops.first_archives(trade_ops.archives(lines))
-    return trade_ops.skip_stored(chosen, stored_trade_days(inventory), market)
+    if wanted is not None:
+        chosen = chosen.join(wanted.select("symbol", "date").distinct(), ["symbol", "date"], "left_semi")
+    held = read_ledger(spark, lake).filter((F.col("data_type") == "trades") & (F.col("asset_type") == market)).select(
+        "symbol", F.col("period_start").alias("date"))
+    if stored is not None:
+        held = held.unionByName(stored.select("symbol", "date"))
+    marked = chosen.join(held.distinct().withColumn("_held", F.lit(True)), ["symbol", "date"], "left")
+    units = settled(marked.withColumn("action", F.when(F.col("_held"), "skip").otherwise("load")), f"{market}_days")
+    todo = units.filter(F.col("action") == "load")
+
+    parse = parse_spot_lines if market == "spot" else parse_contract_lines
+    rows = parse(lines.join(todo.select("archive"), "archive", "left_semi"))
+    table = lake.table(f"{market}_trades")
+    sinks.write_trades(rows.filter(F.col("reason").isNull()), table, _trade_schema(market))
+    sinks.write_trades(rows.filter(F.col("reason").isNotNull()), lake.rejects(f"{market}_trades"),
+                       REJECTED_LINES_SCHEMA)
+    counts = sinks.read_trades(spark, table, _trade_schema(market)).groupBy("symbol", "date").agg(
+        F.count(F.lit(1)).alias("n_rows"))
+    report = settled(units.join(counts, ["symbol", "date"], "left").select(
+        F.lit(market).alias("asset_type"), F.lit("trades").alias("data_type"), "symbol",
+        F.lit(None).cast("string").alias("freq"), F.col("date").alias("period_start"),
+        F.when(F.col("n_rows") > 0, F.lit("ok")).otherwise(F.lit("empty")).alias("status"),
+        F.coalesce(F.col("n_rows"), F.lit(0)).alias("n_rows"),
+        F.col("landed_at").alias("fetched_at"), "action",
+    ), f"{market}_report")
+    _note(report.filter(F.col("action") == "load"), lake)
+    return report
 
 
 def ingest_trades(spark: SparkSession, lines: DataFrame, inventory: DataFrame, market: str,
                   lake: LakeLayout) -> DataFrame:
-    """Load archives of symbol-days not yet stored into the market's trades table.
+    """Load archives of symbol-days that neither the listing nor the lake's ledger holds.
 
-    Symbol and date come from the archive name; every valid line is kept, repeats
-    included. Returns the table as it reads back.
+    Returns the market's trades table as it reads back.
     """
-    prepare(spark)
-    parse = parse_spot_lines if market == "spot" else parse_contract_lines
+    listed = stored_trade_days(inventory).filter(F.col("asset_type") == market)
+    load_trades(spark, lines, market, lake, stored=listed)
     columns = SPOT_TABLE_COLUMNS if market == "spot" else CONTRACT_TABLE_COLUMNS
-    schema = sinks.SPOT_TRADES_SCHEMA if market == "spot" else sinks.CONTRACT_TRADES_SCHEMA
-    todo = trades_to_load(lines, inventory, market).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = trade_ops.rows_of(parse(lines), todo).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        valid = rows.filter(F.col("reason").isNull()).select(*columns)
-        table = lake.table(f"{market}_trades")
-        sinks.write_trades(valid, table, schema)
-        sinks.append(rows.filter(F.col("reason").isNotNull()).select("archive", "line_no", "line", "reason"),
-                     lake.rejects(f"{market}_trades"))
-        sinks.append(_trade_ledger(todo, valid, market).select(*LEDGER_COLUMNS), lake.ledger)
-    finally:
-        rows.unpersist()
-        todo.unpersist()
-    return sinks.read_trades(spark, table, schema).select(*columns)
+    return sinks.read_trades(spark, lake.table(f"{market}_trades"), _trade_schema(market)).select(*columns)
 
 
+# ---------------------------------------------------------------- funding
+
 def funding_batch(funding_exports: DataFrame, funding_rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(links, typed sheet rows, rows to store) of one funding load."""
     links = scan_funding_links(funding_exports)
@@ -157,29 +215,108 @@ def funding_batch(funding_exports: DataFrame, funding_rows: DataFrame) -> tuple[
     return links, typed, rows
 
 
-def ingest_funding(spark: SparkSession, funding_exports: DataFrame, funding_rows: DataFrame,
-                   lake: LakeLayout) -> DataFrame:
+def load_funding(spark: SparkSession, funding_exports: DataFrame, funding_rows: DataFrame,
+                 lake: LakeLayout) -> DataFrame:
     """Store each symbol's latest successful export, replacing that symbol's rows.
 
     Failed exports become error rows with the service's message; bad sheet rows go
-    to rejects. Returns the funding table as it reads back.
+    to rejects. Returns one row per requested symbol with the ledger's columns; its
+    status is failed where no export succeeded.
     """
     prepare(spark)
     links, typed, rows = funding_batch(funding_exports, funding_rows)
     exports = funding_ops.latest_exports(links)
-    sinks.write_funding(rows, lake.table("funding_rates"))
-    bad = typed.filter(F.col("reason").isNotNull()).join(exports.select("workbook"), "workbook", "left_semi")
-    sinks.append(bad.select("workbook", "row_no", "time_text", "rate_text", "reason"), lake.rejects("funding_rates"))
-    sinks.append(links.filter(~F.col("ok")).select("export_id", "symbol", "requested_at", "error"),
-                 lake.rejects("funding_exports"))
     counts = rows.groupBy("export_symbol").agg(F.count(F.lit(1)).alias("n_rows"))
-    ledger = exports.join(counts, "export_symbol", "left").select(
+    asked = links.groupBy(F.col("symbol").alias("export_symbol")).agg(F.max("requested_at").alias("_asked_at"))
+    done = exports.select("export_symbol", "requested_at", F.lit(True).alias("_done"))
+    n = F.coalesce(F.col("n_rows"), F.lit(0))
+    units = settled(asked.join(done, "export_symbol", "left").join(counts, "export_symbol", "left").select(
         F.lit("contract").alias("asset_type"), F.lit("fundingrate").alias("data_type"),
         F.col("export_symbol").alias("symbol"), F.lit(None).cast("string").alias("freq"),
         F.lit(None).cast("date").alias("period_start"),
-        F.when(F.col("n_rows") > 0, F.lit("ok")).otherwise(F.lit("empty")).alias("status"),
-        F.coalesce(F.col("n_rows"), F.lit(0)).alias("n_rows"), F.col("requested_at").alias("fetched_at"),
-    )
-    sinks.append(ledger.select(*LEDGER_COLUMNS), lake.ledger)
+        F.when(F.col("_done").isNull(), "failed").when(n > 0, "ok").otherwise("empty").alias("status"),
+        n.alias("n_rows"), F.coalesce("requested_at", "_asked_at").alias("fetched_at"),
+    ), "funding_units")
+    emptied = units.filter(F.col("status") == "empty").select(F.col("symbol").alias("export_symbol"))
+    sinks.write_funding(rows, lake.table("funding_rates"), emptied)
+    bad = typed.filter(F.col("reason").isNotNull()).join(exports.select("workbook"), "workbook", "left_semi")
+    sinks.append_new(bad.select("workbook", "row_no", "time_text", "rate_text", "reason"),
+                     lake.rejects("funding_rates"), ["workbook", "row_no"])
+    sinks.append_new(links.filter(~F.col("ok")).select("export_id", "symbol", "requested_at", "error"),
+                     lake.rejects("funding_exports"), ["export_id"])
+    _note(units, lake)
+    return units
+
+
+def ingest_funding(spark: SparkSession, funding_exports: DataFrame, funding_rows: DataFrame,
+                   lake: LakeLayout) -> DataFrame:
+    """Load funding exports (see :func:`load_funding`); returns the funding table as it reads back."""
+    load_funding(spark, funding_exports, funding_rows, lake)
     return sinks.read_funding(spark, lake.table("funding_rates")).select(
         "export_symbol", "timestamp", "symbol", "fundingrate")
+
+
+# ---------------------------------------------------------------- runs over the whole landing zone
+
+def landed_by(df: DataFrame, unit: str, time_column: str, as_of: dt.datetime) -> DataFrame:
+    """Rows of the archives or fetches (``unit``) that had landed completely by ``as_of``."""
+    complete = df.groupBy(unit).agg(F.max(time_column).alias("_last")).filter(F.col("_last") <= lit_ts(as_of))
+    return df.join(complete.select(unit), unit, "left_semi")
+
+
+def load_landed(spark: SparkSession, kline_pages: DataFrame, spot_lines: DataFrame, contract_lines: DataFrame,
+                lake: LakeLayout, as_of: dt.datetime) -> DataFrame:
+    """One scheduled run: load what had landed by ``as_of`` and the lake does not hold yet.
+
+    Returns one row per unit with a landed archive or a usable fetch: the action taken
+    (load, refresh or skip) and the unit's rows in the lake after the run.
+    """
+    columns = [*UNIT_COLUMNS, "action", "n_rows"]
+    spot = load_trades(spark, landed_by(spot_lines, "archive", "landed_at", as_of), "spot", lake)
+    contract = load_trades(spark, landed_by(contract_lines, "archive", "landed_at", as_of), "contract", lake)
+    klines = load_klines(spark, landed_by(kline_pages, "fetch_id", "fetched_at", as_of), lake)
+    held = sinks.read_klines(spark, lake.table("klines")).groupBy(
+        "asset_type", "symbol", "freq", F.to_date(F.concat("month", F.lit("-01"))).alias("period_start")).agg(
+        F.count(F.lit(1)).alias("n_rows"))
+    kline_report = klines.filter(F.col("action").isNotNull()).drop("n_rows").join(
+        held, ["asset_type", "symbol", "freq", "period_start"], "left").withColumn(
+        "n_rows", F.coalesce("n_rows", F.lit(0)))
+    report = spot.select(*columns).unionByName(contract.select(*columns)).unionByName(kline_report.select(*columns))
+    return settled(report, "load_report")
+
+
+def load_requested(spark: SparkSession, plan: DataFrame, kline_pages: DataFrame, spot_lines: DataFrame,
+                   contract_lines: DataFrame, funding_exports: DataFrame, funding_rows: DataFrame,
+                   lake: LakeLayout) -> DataFrame:
+    """Load exactly the units of a download plan from what has landed, and report each.
+
+    ``plan`` has one row per unit: asset_type, data_type, symbol, freq, period_start,
+    request_id. Units are loaded whole. Returns these columns with n_rows and a status:
+    ok, no_rows (it landed, but without a usable row) or missing (nothing has landed).
+    """
+    plan = settled(plan.select(*UNIT_COLUMNS, "request_id"), "load_plan")
+    reports = []
+    for market, lines in (("spot", spot_lines), ("contract", contract_lines)):
+        wanted = plan.filter((F.col("data_type") == "trades") & (F.col("asset_type") == market)).select(
+            "symbol", F.col("period_start").alias("date"))
+        reports.append(load_trades(spark, lines, market, lake, wanted=wanted).select(*UNIT_COLUMNS, "n_rows"))
+    months = plan.filter(F.col("data_type") == "klines").select(
+        "asset_type", "symbol", "freq", F.col("period_start").alias("unit_month"))
+    pages = kline_pages.join(months, kline_ops.UNIT, "left_semi")
+    reports.append(load_klines(spark, pages, lake).select(*UNIT_COLUMNS, "n_rows"))
+    asked = plan.filter(F.col("data_type") == "fundingrate").select("symbol").distinct()
+    funding = load_funding(spark, funding_exports.join(asked, "symbol", "left_semi"), funding_rows, lake).filter(
+        F.col("status") != "failed").select("symbol", "n_rows")
+    # A funding history belongs to its symbol, whichever market a request named.
+    reports.append(plan.filter(F.col("data_type") == "fundingrate").join(funding, "symbol").select(
+        *UNIT_COLUMNS, "n_rows"))
+    landed = reports[0]
+    for report in reports[1:]:
+        landed = landed.unionByName(report)
+    landed = landed.select(*[F.col(c).alias(f"_{c}") for c in UNIT_COLUMNS], "n_rows")
+    same = F.lit(True)
+    for c in UNIT_COLUMNS:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    status = F.when(F.col("n_rows").isNull(), "missing").when(F.col("n_rows") > 0, "ok").otherwise("no_rows")
+    return plan.join(landed, same, "left").select(
+        *UNIT_COLUMNS, "request_id", status.alias("status"), F.coalesce("n_rows", F.lit(0)).alias("n_rows"))

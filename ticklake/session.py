@@ -6,7 +6,7 @@ import datetime as dt
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs need whatever the session was built with.
 REQUIRED_CONF = {
@@ -48,6 +48,17 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/ticklake-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def settled(df: DataFrame, name: str) -> DataFrame:
+    """Write a result once below the shared folder and read it back.
+
+    Later steps then neither compute it again nor see it change when the tables it
+    came from are written, and Spark knows its size when it plans joins.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def utc(value: dt.datetime | str) -> dt.datetime:
     """A timezone-aware UTC datetime; naive values and ISO text are read as UTC."""
     if isinstance(value, str):

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import freq_code
+from .tables import read_or_empty
 
 SPOT_TRADES_SCHEMA = (
     "line_no int, id bigint, timestamp bigint, price double, volume double, side string, event_time timestamp, "
@@ -40,19 +41,27 @@ def _columns(schema: str) -> list[str]:
     return [part.strip().split(" ")[0] for part in schema.split(",")]
 
 
-def write_trades(trades: DataFrame, path: str, schema: str = SPOT_TRADES_SCHEMA) -> None:
-    """Store trades by (date, symbol), rows in line order.
+def write_trades(trades: DataFrame, path: str, schema: str = SPOT_TRADES_SCHEMA,
+                 emptied: DataFrame | None = None) -> None:
+    """Store trades, or rejected lines of archives, by (date, symbol), rows in line order.
 
     Range partitioning keeps small symbol-days in one file each and splits a hot
     symbol-day over several tasks instead of funnelling it into one.
+
+    ``emptied`` names symbol-days (date, symbol) that hold no rows any more. Each gets
+    one row without a line number, which replaces its old content and which readers drop.
     """
     cols = _columns(schema)
-    _replace_partitions(trades.select(*cols).repartitionByRange("date", "symbol", "line_no")
+    trades = trades.select(*cols)
+    if emptied is not None:
+        trades = trades.unionByName(emptied.select("date", "symbol"), allowMissingColumns=True)
+    _replace_partitions(trades.repartitionByRange("date", "symbol", "line_no")
                         .sortWithinPartitions("date", "symbol", "line_no"), path, TRADE_PARTITIONS)
 
 
 def read_trades(spark: SparkSession, path: str, schema: str = SPOT_TRADES_SCHEMA) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+    """Stored trades, or rejected lines; no rows before the first load."""
+    return read_or_empty(spark, path, schema).filter(F.col("line_no").isNotNull())
 
 
 def with_kline_partitions(klines: DataFrame) -> DataFrame:
@@ -81,19 +90,34 @@ def write_klines(klines: DataFrame, path: str, emptied: DataFrame | None = None)
 
 
 def read_klines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(KLINES_SCHEMA).parquet(path).filter(F.col("timestamp").isNotNull())
+    return read_or_empty(spark, path, KLINES_SCHEMA).filter(F.col("timestamp").isNotNull())
 
 
-def write_funding(rows: DataFrame, path: str) -> None:
-    """Store funding rates by exported symbol, replacing that symbol's partition."""
-    df = rows.select(*_columns(FUNDING_SCHEMA)).repartition(*FUNDING_PARTITIONS)
+def write_funding(rows: DataFrame, path: str, emptied: DataFrame | None = None) -> None:
+    """Store funding rates by exported symbol, replacing that symbol's partition.
+
+    ``emptied`` names symbols (export_symbol) whose export holds no rates any more; one
+    row without a time replaces their old content, and readers drop it.
+    """
+    df = rows.select(*_columns(FUNDING_SCHEMA))
+    if emptied is not None:
+        df = df.unionByName(emptied.select("export_symbol"), allowMissingColumns=True)
+    df = df.repartition(*FUNDING_PARTITIONS)
     _replace_partitions(df, path, FUNDING_PARTITIONS)
 
 
 def read_funding(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(FUNDING_SCHEMA).parquet(path)
+    return read_or_empty(spark, path, FUNDING_SCHEMA).filter(F.col("timestamp").isNotNull())
+
 
+def append_new(df: DataFrame, path: str, keys: list[str]) -> None:
+    """Append the rows whose ``keys`` an append-only table does not hold yet; nulls equal each other.
 
-def append(df: DataFrame, path: str) -> None:
-    """Append rows to an append-only table such as the ledger or a rejects table."""
-    df.write.mode("append").parquet(path)
+    Repeating a load therefore leaves its rejects and its ledger as they were.
+    """
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema)
+    held = read_or_empty(df.sparkSession, path, schema).select(*[F.col(k).alias(f"_held_{k}") for k in keys])
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_held_{k}"))
+    df.join(held, same, "left_anti").write.mode("append").parquet(path)

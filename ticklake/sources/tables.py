@@ -22,9 +22,22 @@ SCHEMAS = {
         "request_id bigint, asset_type string, data_type string, symbols array<string>, start_date string, "
         "end_date string, freq string, quote_currency string, submitted_at timestamp"
     ),
+    "catalog_history": "snapshot_id bigint, market string, fetched_at timestamp, doc string",
 }
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landing table ``<root>/<name>.parquet`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a Parquet table, or no rows where nothing has been written yet."""
+    try:
+        df = spark.read.schema(schema).parquet(path)
+        df.limit(0).collect()
+        return df
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)

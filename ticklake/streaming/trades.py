@@ -2,9 +2,10 @@
 
 Every micro-batch is handled so that the end state does not depend on batch
 boundaries or arrival order: the first landing of a symbol-day (earliest
-landed_at, then smaller archive name) wins, lines of the winning archive that
-arrive in later batches are added to its partition, and a replayed batch
-rewrites exactly what it wrote before.
+landed_at, then smaller archive name) wins and takes the day over from a later
+one, even if it holds no valid line; lines of the winning archive that arrive in
+later batches are added to its partition, and a replayed batch rewrites exactly
+what it wrote before.
 """
 
 from __future__ import annotations
@@ -12,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..jobs.ingest import SPOT_TABLE_COLUMNS, LakeLayout
+from ..jobs.ingest import REJECTED_LINES_SCHEMA, SPOT_TABLE_COLUMNS, LakeLayout
+from ..operators import trades as trade_ops
 from ..plans.lake import stored_trade_days
-from ..session import checkpoint_dir, prepare
+from ..session import checkpoint_dir, prepare, settled
 from ..sources import sinks
 from ..sources.trades import parse_spot_lines
 from .common import read_epochs, run_available, write_epoch
@@ -23,60 +25,46 @@ WINNER_SCHEMA = "symbol string, date date, landed_at timestamp, archive string"
 
 
 def _batch_handler(spark: SparkSession, stored: DataFrame, lake: LakeLayout):
-    table = lake.table("spot_trades")
     winners_path = lake.table("_state/spot_trade_winners")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        parsed = parse_spot_lines(batch).persist()
-        try:
-            arrived = parsed.groupBy("archive", "symbol", "date").agg(F.min("landed_at").alias("landed_at")) \
-                .filter(F.col("symbol").isNotNull() & F.col("date").isNotNull()) \
-                .join(stored, ["symbol", "date"], "left_anti")
-            earlier = read_epochs(spark, winners_path, WINNER_SCHEMA, before=epoch_id).drop("epoch")
-            ranked = arrived.select("symbol", "date", "landed_at", "archive").unionByName(earlier)
-            w = Window.partitionBy("symbol", "date").orderBy("landed_at", "archive")
-            best = ranked.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
-            # Symbol-days whose winning archive has lines in this batch need their partition rewritten.
-            touched = best.join(arrived.select("archive"), "archive", "left_semi")
-            previous = earlier.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1) \
-                .select("symbol", "date", F.col("archive").alias("_prev"))
-            plan = touched.join(previous, ["symbol", "date"], "left").persist()
-            new_rows = parsed.filter(F.col("reason").isNull()).join(plan.select("archive"), "archive", "left_semi")
-            kept_rows = (
-                sinks.read_trades(spark, table)
-                .join(plan.filter(F.col("archive") == F.col("_prev")).select("symbol", "date"), ["symbol", "date"],
-                      "left_semi")
-                if _exists(spark, table) else None
-            )
-            rows = new_rows.select(*SPOT_TABLE_COLUMNS)
-            if kept_rows is not None:
-                rows = rows.unionByName(kept_rows.select(*SPOT_TABLE_COLUMNS))
-            rows = rows.dropDuplicates(["symbol", "date", "line_no"]).checkpoint(eager=True)
-            sinks.write_trades(rows, table)
-            rejects = parsed.filter(F.col("reason").isNotNull()).join(plan.select("archive"), "archive", "left_semi")
-            write_epoch(rejects.select("archive", "line_no", "line", "reason"), lake.rejects("spot_trades_stream"),
-                        epoch_id)
-            counts = rows.groupBy("symbol", "date").agg(F.count(F.lit(1)).alias("n_rows"))
-            ledger = plan.join(counts, ["symbol", "date"], "left").select(
-                F.lit("spot").alias("asset_type"), F.lit("trades").alias("data_type"), "symbol",
-                F.lit(None).cast("string").alias("freq"), F.col("date").alias("period_start"),
-                F.when(F.col("n_rows") > 0, F.lit("ok")).otherwise(F.lit("empty")).alias("status"),
-                F.coalesce(F.col("n_rows"), F.lit(0)).alias("n_rows"), F.col("landed_at").alias("fetched_at"),
-                "archive",
-            )
-            write_epoch(ledger, lake.table("_state/spot_trades_ledger"), epoch_id)
-            write_epoch(plan.select("symbol", "date", "landed_at", "archive"), winners_path, epoch_id)
-            plan.unpersist()
-        finally:
-            parsed.unpersist()
+        arrived = trade_ops.archives(batch).filter(F.col("symbol").isNotNull() & F.col("date").isNotNull()) \
+            .join(stored, ["symbol", "date"], "left_anti").select("symbol", "date", "landed_at", "archive")
+        earlier = read_epochs(spark, winners_path, WINNER_SCHEMA, before=epoch_id).drop("epoch")
+        w = Window.partitionBy("symbol", "date").orderBy("landed_at", "archive")
+        best = arrived.unionByName(earlier).withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
+        # Symbol-days whose winning archive has lines in this batch need their partition rewritten.
+        touched = best.join(arrived.select("archive"), "archive", "left_semi")
+        previous = earlier.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1) \
+            .select("symbol", "date", F.col("archive").alias("_prev"))
+        plan = settled(touched.join(previous, ["symbol", "date"], "left"), "spot_stream_days")
 
-    return handle
+        parsed = parse_spot_lines(batch.join(plan.select("archive"), "archive", "left_semi"))
+        grown = plan.filter(F.col("archive") == F.col("_prev")).select("symbol", "date")
+        taken_over = plan.filter(F.col("archive") != F.col("_prev")).select("symbol", "date")
+
+        def replace_days(new: DataFrame, path: str, schema: str) -> DataFrame:
+            """Write the winners' rows; those of earlier batches stay only if their archive still wins."""
+            kept = sinks.read_trades(spark, path, schema).join(grown, ["symbol", "date"], "left_semi")
+            rows = settled(new.select(*kept.columns).unionByName(kept).dropDuplicates(["symbol", "date", "line_no"]),
+                           "spot_stream_rows")
+            sinks.write_trades(rows, path, schema, taken_over.join(rows, ["symbol", "date"], "left_anti"))
+            return rows
 
+        rows = replace_days(parsed.filter(F.col("reason").isNull()), lake.table("spot_trades"), sinks.SPOT_TRADES_SCHEMA)
+        replace_days(parsed.filter(F.col("reason").isNotNull()), lake.rejects("spot_trades"), REJECTED_LINES_SCHEMA)
+        counts = rows.groupBy("symbol", "date").agg(F.count(F.lit(1)).alias("n_rows"))
+        ledger = plan.join(counts, ["symbol", "date"], "left").select(
+            F.lit("spot").alias("asset_type"), F.lit("trades").alias("data_type"), "symbol",
+            F.lit(None).cast("string").alias("freq"), F.col("date").alias("period_start"),
+            F.when(F.col("n_rows") > 0, F.lit("ok")).otherwise(F.lit("empty")).alias("status"),
+            F.coalesce(F.col("n_rows"), F.lit(0)).alias("n_rows"), F.col("landed_at").alias("fetched_at"),
+            "archive",
+        )
+        write_epoch(ledger, lake.table("_state/spot_trades_ledger"), epoch_id)
+        write_epoch(plan.select("symbol", "date", "landed_at", "archive"), winners_path, epoch_id)
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+    return handle
 
 
 def stream_spot_trades(spark: SparkSession, lines: DataFrame, inventory: DataFrame, lake: LakeLayout,
@@ -93,7 +81,4 @@ def stream_spot_trades(spark: SparkSession, lines: DataFrame, inventory: DataFra
     stored = stored.checkpoint(eager=True)
     writer = lines.writeStream.foreachBatch(_batch_handler(spark, stored, lake))
     run_available(writer, checkpoint)
-    table = lake.table("spot_trades")
-    if not _exists(spark, table):
-        return spark.createDataFrame([], sinks.SPOT_TRADES_SCHEMA).select(*SPOT_TABLE_COLUMNS)
-    return sinks.read_trades(spark, table).select(*SPOT_TABLE_COLUMNS)
+    return sinks.read_trades(spark, lake.table("spot_trades")).select(*SPOT_TABLE_COLUMNS)

@@ -113,3 +113,31 @@ def instruments_by_quote(entries: DataFrame) -> DataFrame:
         .withColumn("filter_quote", F.col("quote"))
     cols = ["filter_quote", *INSTRUMENT_COLUMNS, "category"]
     return unfiltered.select(*cols).unionByName(per_quote.select(*cols))
+
+
+def changes(versions: DataFrame, entries: DataFrame) -> DataFrame:
+    """Instruments added, removed or changed between successive documents of a market.
+
+    Start, end, base and quote are compared by value, so another notation of the same
+    time is no change. Each instrument meets its own next version by key: a document
+    is never compared as a whole.
+    """
+    values = {"start": "since_utc", "end": "to_utc", "base": "base", "quote": "quote"}
+    known = last_entry_per_id(with_base_quote(with_listing_times(skip_head(entries))),
+                              ["asset_type", "snapshot_id", "id"])
+    listed = known.select("asset_type", "snapshot_id", "id",
+                          F.struct(*[F.col(c).alias(k) for k, c in values.items()]).alias("value")).join(
+        versions, ["asset_type", "snapshot_id"])
+    none = F.lit(None).cast(listed.schema["value"].dataType)
+    later = listed.filter(F.col("previous_id").isNotNull()).select(
+        "asset_type", "snapshot_id", "id", "previous_id", none.alias("old"), F.col("value").alias("new"))
+    earlier = listed.filter(F.col("next_id").isNotNull()).select(
+        "asset_type", F.col("next_id").alias("snapshot_id"), "id", F.col("snapshot_id").alias("previous_id"),
+        F.col("value").alias("old"), none.alias("new"))
+    pairs = later.unionByName(earlier).groupBy("asset_type", "snapshot_id", "id").agg(
+        F.max("previous_id").alias("previous_id"), F.max("old").alias("old"), F.max("new").alias("new"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(
+        ~F.col("old").eqNullSafe(F.col("new")), "changed")
+    sides = [F.col(f"{side}.{k}").alias(f"{side}_{k}") for k in values for side in ("old", "new")]
+    return pairs.withColumn("change", change).filter(F.col("change").isNotNull()).select(
+        F.col("asset_type").alias("market"), "snapshot_id", "id", "previous_id", "change", *sides)

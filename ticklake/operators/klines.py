@@ -211,25 +211,32 @@ def sorted_units(klines: DataFrame) -> DataFrame:
     )
 
 
-def gaps(status: DataFrame, klines: DataFrame) -> DataFrame:
-    """Expected bar starts of each chosen unit, up to its fetch time, that have no bar.
-
-    Fixed widths step from the month start; weeks are Mondays 00:00 UTC; a month
-    has one bar at its start. Unknown frequencies expect nothing.
-    """
-    units = status.filter("chosen").select(*UNIT, "fetched_at")
+def _starts(last: Column) -> Column:
+    """Bar starts a unit should have up to ``last``; null for an unknown frequency."""
     start = F.col("unit_month").cast("timestamp")
-    end_excl = F.add_months(F.col("unit_month"), 1).cast("timestamp")
-    last = F.least(F.col("fetched_at"), end_excl - F.expr("INTERVAL 1 MICROSECOND"))
     width = fixed_width_us(F.col("freq"))
     first_monday = F.next_day(F.date_sub(F.col("unit_month"), 1), "Mon").cast("timestamp")
     fixed = F.transform(F.sequence(F.unix_micros(start), F.unix_micros(last), width), lambda us: F.timestamp_micros(us))
     weekly = F.sequence(first_monday, last, F.expr("INTERVAL 7 DAYS"))
-    starts = (
+    return (
         F.when(F.col("freq") == "1M", F.when(start <= last, F.array(start)))
         .when(F.col("freq") == "1w", F.when(first_monday <= last, weekly))
         .when(width.isNotNull(), F.when(start <= last, fixed))
     )
+
+
+def _month_last() -> Column:
+    return F.add_months(F.col("unit_month"), 1).cast("timestamp") - F.expr("INTERVAL 1 MICROSECOND")
+
+
+def gaps(status: DataFrame, klines: DataFrame) -> DataFrame:
+    """Expected bar starts of each chosen unit, up to its fetch time, that have no bar.
+
+    Fixed widths step from the month start; weeks are Mondays 00:00 UTC; a month
+    has one bar at its start. Unknown frequencies expect nothing.
+    """
+    units = status.filter("chosen").select(*UNIT, "fetched_at")
+    starts = _starts(F.least(F.col("fetched_at"), _month_last()))
     expected = units.select(*UNIT, F.explode(starts).alias("missing_start"))
     have = klines.select("asset_type", "freq", "symbol", F.col("timestamp").alias("missing_start"))
     return expected.join(have, ["asset_type", "freq", "symbol", "missing_start"], "left_anti").select(
@@ -237,6 +244,28 @@ def gaps(status: DataFrame, klines: DataFrame) -> DataFrame:
     )
 
 
+def month_audit(status: DataFrame, klines: DataFrame) -> DataFrame:
+    """Per stored month: bars due over the whole month, held and missing, gaps, and if fetched after its end.
+
+    A gap is an unbroken run of missing starts. For an unknown frequency what is due,
+    missing and the gaps are null.
+    """
+    units = status.filter("chosen")
+    due = units.select(*UNIT, F.explode(_starts(_month_last())).alias("timestamp"))
+    have = klines.select("asset_type", "freq", "symbol", "timestamp", F.lit(False).alias("_missing"))
+    # A unit has at most 44,640 one-minute starts, so ordering one in a task is bounded.
+    order = Window.partitionBy(*UNIT).orderBy("timestamp")
+    marked = due.join(have, ["asset_type", "freq", "symbol", "timestamp"], "left").withColumn(
+        "_missing", F.coalesce("_missing", F.lit(True)))
+    opens = F.col("_missing") & ~F.lag("_missing", 1, False).over(order)
+    counts = marked.withColumn("_opens", opens).groupBy(*UNIT).agg(
+        F.count(F.lit(1)).alias("n_expected"), F.count_if("_missing").alias("n_missing"),
+        F.count_if("_opens").alias("n_gaps"))
+    after_end = F.col("fetched_at") >= F.add_months("unit_month", 1).cast("timestamp")
+    return units.join(counts, UNIT, "left").select(
+        *UNIT, "n_expected", F.col("n_bars").alias("n_held"), "n_missing", "n_gaps", after_end.alias("fetched_after_end"))
+
+
 def month_bounds(pages: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Distinct landed units with their UTC month start, next month start and ended flag."""
     units = pages.select(*UNIT).distinct()

@@ -30,6 +30,13 @@ def first_archives(archive_rows: DataFrame) -> DataFrame:
         .select("symbol", "date", F.col("_first.archive").alias("archive"), F.col("_first.landed_at").alias("landed_at"))
 
 
+def first_archive_counts(lines: DataFrame, parse) -> DataFrame:
+    """Valid lines of the archive that loads each (symbol, date): symbol, date, n_rows."""
+    valid = parse(lines).filter(F.col("reason").isNull()).groupBy("archive").agg(F.count(F.lit(1)).alias("n_rows"))
+    return first_archives(archives(lines)).join(valid, "archive", "left").select(
+        "symbol", "date", F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
+
+
 def rows_of(parsed: DataFrame, chosen: DataFrame) -> DataFrame:
     """Parsed lines of the chosen archives only."""
     return parsed.join(chosen.select("archive"), "archive", "left_semi")
@@ -74,3 +81,13 @@ def late(spot: DataFrame, contract: DataFrame) -> DataFrame:
     c = contract.filter(F.col("reason").isNull()).withColumn("market", F.lit("contract")).select(*cols)
     both = s.unionByName(c).withColumn("days_off", F.datediff(F.to_date("event_time"), F.col("date")))
     return both.filter(F.col("days_off") != 0)
+
+
+def one_table(spot: DataFrame, contract: DataFrame) -> DataFrame:
+    """Valid trades of both markets in one shape; repeated lines and second landings stay."""
+    cols = ["archive", "market", "symbol", "date", "trade_id", "event_time", "side", "price", "size"]
+    s = spot.withColumn("market", F.lit("spot")).withColumn("trade_id", F.col("id").cast("string")).withColumn(
+        "size", F.col("volume"))
+    c = contract.withColumn("market", F.lit("contract")).withColumn("trade_id", F.col("trd_match_id"))
+    valid = F.col("reason").isNull()
+    return s.filter(valid).select(*cols).unionByName(c.filter(valid).select(*cols))

@@ -24,9 +24,9 @@ from .operators import trades as trade_ops
 from .plans import lake as lake_plans
 from .plans import requests as req
 from .plans import units
-from .session import prepare, run_dir
+from .session import prepare, run_dir, settled
 from .sources import sinks
-from .sources.catalog import scan_catalog
+from .sources.catalog import scan_catalog, scan_history
 from .sources.funding import scan_funding_links, scan_funding_sheets
 from .sources.klines import parse_pages, scan_bars
 from .sources.lake import inventory
@@ -35,6 +35,8 @@ from .sources.trades import parse_contract_lines, parse_spot_lines
 
 # The instant the landing zone was snapshotted; plans and clamps are relative to it.
 AS_OF = dt.datetime(2024, 3, 14, 12, 0, tzinfo=dt.timezone.utc)
+# When the scheduled loads of the repeated load run.
+LOAD_RUNS = (dt.datetime(2024, 2, 10, tzinfo=dt.timezone.utc), AS_OF)
 # First and last day the landed trade data covers.
 SPAN_START = dt.date(2023, 12, 1)
 SPAN_END = dt.date(2024, 3, 13)
@@ -99,7 +101,16 @@ def catalog_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 def instrument_catalog(spark: SparkSession, root: str, quotes: dict | None = None,
                        as_of: dt.datetime = AS_OF) -> DataFrame:
-    return cat.instrument_catalog(_entries(spark, root, as_of), quotes).select(*cat.INSTRUMENT_COLUMNS)
+    """Write the instruments table, one row per market and id, and return it."""
+    for market, quote in (quotes or {}).items():
+        cat.check_quote(market, quote)
+    found = cat.instrument_catalog(_entries(spark, root, as_of), quotes).select(*cat.INSTRUMENT_COLUMNS)
+    return settled(found, "instruments")
+
+
+def catalog_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Instruments added, removed or changed between successive catalog documents."""
+    return cat.changes(*scan_history(_t(spark, root, "catalog_history")))
 
 
 # ---------------------------------------------------------------- requests and plans
@@ -191,7 +202,8 @@ def lake_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ledger_rebuild(spark: SparkSession, root: str) -> DataFrame:
-    return lake_plans.ledger_from_inventory(_inventory(spark, root))
+    """Write the ledger that the listing implies, and return it."""
+    return settled(lake_plans.ledger_from_inventory(_inventory(spark, root)), "ledger")
 
 
 def stale_kline_months(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
@@ -216,7 +228,29 @@ def kline_refresh_plan(spark: SparkSession, root: str, as_of: dt.datetime = AS_O
 
 
 def download_plan(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    return lake_plans.download_plan(_request_context(spark, root, as_of)[6], _inventory(spark, root), as_of)
+    """Write the manifest of units still to fetch and the unknown symbols of each request; return the manifest."""
+    context = _request_context(spark, root, as_of)
+    settled(context[3], "unknown_symbols")
+    return settled(lake_plans.download_plan(context[6], _inventory(spark, root), as_of), "download_plan")
+
+
+def requested_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load exactly what the download requests plan from the landed data, and report each unit."""
+    landed = [_t(spark, root, name) for name in (
+        "kline_pages", "spot_trade_lines", "contract_trade_lines", "funding_exports", "funding_rows")]
+    return jobs.load_requested(spark, download_plan(spark, root), *landed,
+                               jobs.LakeLayout(run_dir(spark, "requested_load")))
+
+
+def repeated_lake_load(spark: SparkSession, root: str, runs: tuple[dt.datetime, ...] = LOAD_RUNS) -> DataFrame:
+    """Load one lake in successive runs, each of which skips what the earlier ones stored."""
+    lake = jobs.LakeLayout(run_dir(spark, "repeated_lake_load"))
+    landed = [_t(spark, root, name) for name in ("kline_pages", "spot_trade_lines", "contract_trade_lines")]
+    out = None
+    for k, as_of in enumerate(runs, start=1):
+        report = jobs.load_landed(spark, *landed, lake, as_of).select(F.lit(k).alias("run"), "*")
+        out = report if out is None else out.unionByName(report)
+    return out
 
 
 # ---------------------------------------------------------------- fetch log
@@ -279,7 +313,7 @@ def kline_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 def kline_rejects(spark: SparkSession, root: str) -> DataFrame:
     pages = _pages(spark, root)
-    return kline_ops.rejects(pages, kline_ops.type_bars(scan_bars(pages)))
+    return settled(kline_ops.rejects(pages, kline_ops.type_bars(scan_bars(pages))), "kline_rejects")
 
 
 def kline_page_progress(spark: SparkSession, root: str) -> DataFrame:
@@ -317,7 +351,10 @@ def klines_sink(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kline_sort(spark: SparkSession, root: str) -> DataFrame:
-    return kline_ops.sorted_units(_klines(spark, root))
+    """Store klines, one sorted file per unit, and number each unit's bars."""
+    path = run_dir(spark, "kline_sort")
+    sinks.write_klines(_klines(spark, root), path)
+    return kline_ops.sorted_units(sinks.read_klines(spark, path))
 
 
 def kline_gaps(spark: SparkSession, root: str) -> DataFrame:
@@ -325,6 +362,12 @@ def kline_gaps(spark: SparkSession, root: str) -> DataFrame:
     return kline_ops.gaps(batch.status, batch.klines)
 
 
+def kline_month_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per stored kline month: bars due, held and missing, gaps, and whether it was fetched after its end."""
+    batch = jobs.kline_batch(_t(spark, root, "kline_pages"))
+    return kline_ops.month_audit(settled(batch.status, "kline_status"), batch.klines)
+
+
 def ohlcv_rollup(spark: SparkSession, root: str) -> DataFrame:
     return bar_ops.kline_rollup(_klines(spark, root))
 
@@ -351,7 +394,7 @@ def contract_trades_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trade_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return trade_ops.rejects(_spot(spark, root), _contract(spark, root))
+    return settled(trade_ops.rejects(_spot(spark, root), _contract(spark, root)), "trade_rejects")
 
 
 def trade_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -396,25 +439,19 @@ def ingest_contract_trades(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unit_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    batch = jobs.kline_batch(_t(spark, root, "kline_pages"))
-    kline_units = batch.pages.select(*kline_ops.UNIT).distinct()
-    kline_counts = batch.klines.withColumn("unit_month", F.trunc(F.to_date("timestamp"), "month")).groupBy(
-        "asset_type", "symbol", "freq", "unit_month").agg(F.count(F.lit(1)).alias("n_rows"))
-    k = kline_units.join(kline_counts, kline_ops.UNIT, "left").select(
+    """Rows saved per landed kline month and trade symbol-day, zero included."""
+    status = jobs.kline_batch(_t(spark, root, "kline_pages")).status
+    counts = status.groupBy(*kline_ops.UNIT).agg(F.coalesce(F.max(F.when(F.col("chosen"), F.col("n_bars"))), F.lit(0))
+                                                 .alias("n_rows")).select(
         "asset_type", F.lit("klines").alias("data_type"), "symbol", "freq",
-        F.col("unit_month").alias("period_start"), F.coalesce(F.col("n_rows"), F.lit(0)).alias("n_rows"))
-    parts = []
+        F.col("unit_month").alias("period_start"), "n_rows")
     for market, table, parse in (("spot", "spot_trade_lines", parse_spot_lines),
                                  ("contract", "contract_trade_lines", parse_contract_lines)):
-        lines = _t(spark, root, table)
-        chosen = trade_ops.first_archives(trade_ops.archives(lines))
-        valid = trade_ops.rows_of(parse(lines), chosen).filter(F.col("reason").isNull())
-        counts = valid.groupBy("symbol", "date").agg(F.count(F.lit(1)).alias("n_rows"))
-        parts.append(chosen.join(counts, ["symbol", "date"], "left").select(
+        days = trade_ops.first_archive_counts(_t(spark, root, table), parse)
+        counts = counts.unionByName(days.select(
             F.lit(market).alias("asset_type"), F.lit("trades").alias("data_type"), "symbol",
-            F.lit(None).cast("string").alias("freq"), F.col("date").alias("period_start"),
-            F.coalesce(F.col("n_rows"), F.lit(0)).alias("n_rows")))
-    return k.unionByName(parts[0]).unionByName(parts[1])
+            F.lit(None).cast("string").alias("freq"), F.col("date").alias("period_start"), "n_rows"))
+    return counts
 
 
 def trade_day_coverage(spark: SparkSession, root: str, span_start: dt.date = SPAN_START,
@@ -481,6 +518,17 @@ def price_outliers(spark: SparkSession, root: str) -> DataFrame:
     return bar_ops.price_outliers(bar_ops.trades_for_bars(_spot(spark, root), _contract(spark, root)))
 
 
+def return_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """How the daily returns of every two traded instruments move together."""
+    return bar_ops.return_correlations(bar_ops.trades_for_bars(_spot(spark, root), _contract(spark, root)))
+
+
+def funding_basis(spark: SparkSession, root: str) -> DataFrame:
+    """Each funding rate with the contract's and the spot pair's last price, and their basis."""
+    return funding_ops.basis(_funding_rows(spark, root), cat.instrument_catalog(_entries(spark, root)),
+                             bar_ops.trades_for_bars(_spot(spark, root), _contract(spark, root)))
+
+
 def funding_rate_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Funding stamps missing from each exported symbol's eight-hour schedule."""
     return funding_ops.rate_gaps(_funding_rows(spark, root))

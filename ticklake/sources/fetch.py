@@ -95,13 +95,13 @@ def fetch_urls(manifest: DataFrame, transport, n_tasks: int) -> DataFrame:
 
     def fetch(batches):
         for pdf in batches:
-            out = []
             for url in pdf["url"]:
                 asked = dt.datetime.now(dt.timezone.utc)
                 answer = transport(url)
                 body = answer.body
-                out.append((url, asked, answer.status, None if body is None else len(body), answer.error, body))
-            yield pd.DataFrame(out, columns=["url", "requested_at", "http_status", "n_bytes", "error", "body"])
+                row = (url, asked, answer.status, None if body is None else len(body), answer.error, body)
+                # One payload at a time: a batch of them could fill a task's memory.
+                yield pd.DataFrame([row], columns=["url", "requested_at", "http_status", "n_bytes", "error", "body"])
 
     return manifest.select("url").distinct().repartition(n_tasks, "url").mapInPandas(fetch, FETCHED_SCHEMA)
 

@@ -106,9 +106,10 @@ def test_effective_windows(spark):
         [(None, "contract", "X", "perpetual", ts(2023, 6, 1), ts(2024, 2, 1), None, None, None)],
         "filter_quote string, asset_type string, id string, type string, start_date timestamp, "
         "end_date timestamp, base string, quote string, category string")
-    windows = req.request_windows(requests, AS_OF)
-    checks = req.request_checks(requests, windows, req.unknown_symbols(requests, instruments))
-    eff = req.effective_windows(requests, checks, req.symbol_select(requests, instruments), windows)
+    symbols = req.requested_symbols(requests, instruments)
+    checks = req.request_checks(requests, symbols, AS_OF)
+    assert all(r.valid for r in checks.collect())
+    eff = req.effective_windows(symbols, AS_OF)
     got = sorted((r.request_id, r.window_start, r.window_end) for r in eff.collect())
     assert got == [(1, ts(2023, 6, 1), ts(2024, 2, 1)), (2, ts(2024, 1, 1), ts(2024, 2, 1))]
 

@@ -106,13 +106,11 @@ def instruments_by_quote(entries: DataFrame) -> DataFrame:
     catalog a request with that quote currency sees. Requests join on
     (asset_type, filter_quote) with null-safe equality.
     """
-    unfiltered = last_entry_per_id(entries, ["asset_type", "id"]).withColumn(
-        "filter_quote", F.lit(None).cast("string")
-    )
-    per_quote = last_entry_per_id(entries.filter(F.col("quote").isNotNull()), ["asset_type", "quote", "id"]) \
-        .withColumn("filter_quote", F.col("quote"))
-    cols = ["filter_quote", *INSTRUMENT_COLUMNS, "category"]
-    return unfiltered.select(*cols).unionByName(per_quote.select(*cols))
+    none = F.lit(None).cast("string")
+    filters = F.when(F.col("quote").isNull(), F.array(none)).otherwise(F.array(none, F.col("quote")))
+    seen = entries.withColumn("filter_quote", F.explode(filters))
+    return last_entry_per_id(seen, ["asset_type", "filter_quote", "id"]).select(
+        "filter_quote", *INSTRUMENT_COLUMNS, "category")
 
 
 def changes(versions: DataFrame, entries: DataFrame) -> DataFrame:

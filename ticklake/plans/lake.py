@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import lit_ts
-from .units import monthly_units, whole_days
+from .units import monthly_units, whole_days, work_manifest
 
 UNIT_KEY = ["asset_type", "data_type", "symbol", "freq", "period_start"]
 
@@ -65,6 +65,13 @@ def missing_trade_days(windows: DataFrame, inv: DataFrame) -> DataFrame:
     return needed.join(stored_trade_days(inv), ["asset_type", "symbol", "date"], "left_anti")
 
 
+def _kline_action(month: Column, latest: Column, as_of: dt.datetime, refresh_partial: bool) -> Column:
+    next_start = F.add_months(month, 1).cast("timestamp")
+    ended = next_start <= lit_ts(as_of)
+    skip = ended & (latest >= next_start) if refresh_partial else ended
+    return F.when(latest.isNull(), F.lit("fetch")).when(skip, F.lit("skip")).otherwise(F.lit("refresh"))
+
+
 def refresh_actions(units: DataFrame, inv: DataFrame, as_of: dt.datetime, refresh_partial: bool) -> DataFrame:
     """fetch, refresh or skip per kline month; a stored month is skipped only once ended.
 
@@ -72,13 +79,9 @@ def refresh_actions(units: DataFrame, inv: DataFrame, as_of: dt.datetime, refres
     written after the month ended.
     """
     stored = stored_kline_months(inv).withColumnRenamed("modified_at", "_latest")
-    next_start = F.add_months(F.col("month"), 1).cast("timestamp")
     df = units.join(stored, ["asset_type", "freq", "symbol", "month"], "left")
-    is_stored = F.col("_latest").isNotNull()
-    ended = next_start <= lit_ts(as_of)
-    skip = ended & (F.col("_latest") >= next_start) if refresh_partial else ended
-    action = F.when(~is_stored, F.lit("fetch")).when(skip, F.lit("skip")).otherwise(F.lit("refresh"))
-    return df.withColumn("stored", is_stored).withColumn("action", action).drop("_latest")
+    action = _kline_action(F.col("month"), F.col("_latest"), as_of, refresh_partial)
+    return df.withColumn("stored", F.col("_latest").isNotNull()).withColumn("action", action).drop("_latest")
 
 
 def kline_refresh_plan(windows: DataFrame, inv: DataFrame, as_of: dt.datetime,
@@ -95,24 +98,18 @@ def download_plan(windows: DataFrame, inv: DataFrame, as_of: dt.datetime) -> Dat
     """Units still to fetch for valid requests, each once with its smallest request_id.
 
     Trades: whole days not stored non-empty. Klines: months to fetch or refresh
-    (partial months refreshed). Funding: once per symbol.
+    (partial months refreshed). Funding: once per symbol, always.
     """
-    cols = ["asset_type", "data_type", "symbol", "freq", "period_start", "request_id", "action"]
-    trades = whole_days(windows.filter(F.col("data_type") == "trades")).join(
-        stored_trade_days(inv).withColumnRenamed("date", "period_start"),
-        ["asset_type", "symbol", "period_start"], "left_anti",
-    ).withColumn("freq", F.lit(None).cast("string")).withColumn("action", F.lit("fetch"))
-    months = monthly_units(windows.filter(F.col("data_type") == "klines"))
-    month_units = months.select("asset_type", "symbol", "freq", "month").distinct()
-    actions = refresh_actions(month_units, inv, as_of, refresh_partial=True).filter(F.col("action") != "skip")
-    klines = months.join(actions, ["asset_type", "symbol", "freq", "month"]).withColumn("period_start", F.col("month"))
-    funding = windows.filter(F.col("data_type") == "fundingrate").withColumn(
-        "period_start", F.lit(None).cast("date")).withColumn("freq", F.lit(None).cast("string")).withColumn(
-        "action", F.lit("fetch"))
-    units = trades.select(*cols).unionByName(klines.select(*cols)).unionByName(funding.select(*cols))
-    first = units.groupBy(*UNIT_KEY).agg(F.min(F.struct("request_id", "action")).alias("_f"))
-    return first.select(*UNIT_KEY, F.col("_f.request_id").alias("request_id"), F.col("_f.action").alias("action")) \
-        .select(*cols)
+    units = work_manifest(windows).groupBy(*UNIT_KEY).agg(F.min("request_id").alias("request_id"))
+    stored = inv.filter((F.col("length") > 0) & F.col("data_type").isin("trades", "klines")).groupBy(*UNIT_KEY).agg(
+        F.max("modified_at").alias("_latest")).withColumnsRenamed({c: f"_{c}" for c in UNIT_KEY})
+    same = F.lit(True)
+    for c in UNIT_KEY:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    action = F.when(F.col("data_type") == "klines", _kline_action(F.col("period_start"), F.col("_latest"), as_of, True)) \
+        .when(F.col("_latest").isNull(), F.lit("fetch")).otherwise(F.lit("skip"))
+    return units.join(stored, same, "left").select(*UNIT_KEY, "request_id", action.alias("action")).filter(
+        F.col("action") != "skip")
 
 
 def trade_day_coverage(listings: DataFrame, archives: DataFrame, inv: DataFrame,

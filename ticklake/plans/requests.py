@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..constants import CONTRACT_QUOTES, DATA_TYPES, FREQS, MARKETS, SPOT_QUOTES
@@ -22,13 +22,12 @@ def to_utc(requests: DataFrame) -> DataFrame:
     )
 
 
-def request_windows(requests: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Resolved window per request with defaults, the as_of cap and a validity flag.
+def with_windows(requests: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Add window_start, window_end and window_ok: each request's window with defaults and the as_of cap.
 
     A missing start is the history start (an explicit earlier start is kept); a
     missing end is as_of minus 24 hours and a later end is lowered to it. The
-    window is invalid when a given text does not parse or start > end.
-    Columns: request_id, window_start, window_end, valid.
+    window is not ok when a given text does not parse or start > end.
     """
     df = to_utc(requests)
     start_bad = F.col("start_date").isNotNull() & F.col("start_utc").isNull()
@@ -38,8 +37,14 @@ def request_windows(requests: DataFrame, as_of: dt.datetime) -> DataFrame:
     window_end = F.when(F.col("end_date").isNull(), cap).when(F.col("end_utc").isNotNull(),
                                                                F.least(F.col("end_utc"), cap))
     valid = ~start_bad & ~end_bad & F.coalesce(window_start <= window_end, F.lit(False))
-    return df.select("request_id", window_start.alias("window_start"), window_end.alias("window_end"),
-                     valid.alias("valid"))
+    return df.withColumns({"window_start": window_start, "window_end": window_end, "window_ok": valid}).drop(
+        "start_utc", "end_utc")
+
+
+def request_windows(requests: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """(request_id, window_start, window_end, valid), see :func:`with_windows`."""
+    return with_windows(requests, as_of).select("request_id", "window_start", "window_end",
+                                                F.col("window_ok").alias("valid"))
 
 
 def asset_ok() -> Column:
@@ -53,86 +58,74 @@ def quote_ok() -> Column:
     )
 
 
-def _catalog_join(left: DataFrame, instruments: DataFrame, on_id: bool) -> DataFrame:
-    cond = (F.col("l.asset_type") == F.col("i.asset_type")) & F.col("l.quote_currency").eqNullSafe(
-        F.col("i.filter_quote")
-    )
-    if on_id:
-        cond = cond & (F.col("l.symbol") == F.col("i.id"))
-    return left.alias("l").join(instruments.alias("i"), cond, "inner")
+_REQUEST_COLUMNS = ["request_id", "asset_type", "data_type", "freq", "quote_currency", "start_date", "end_date"]
 
 
-def symbol_select(requests: DataFrame, instruments: DataFrame) -> DataFrame:
-    """(request_id, symbol) rows a request selects, with the instrument's listing window.
+def requested_symbols(requests: DataFrame, instruments: DataFrame) -> DataFrame:
+    """One row per request and symbol it selects or names, with the symbol's listing window.
 
     ``instruments`` is :func:`instruments_by_quote`. A null or empty list selects
-    every instrument of the market and quote; otherwise listed ids that equal an
-    instrument id exactly, each once.
+    every instrument of the market and quote; otherwise each listed id counts once
+    and must equal an instrument id exactly. Columns: those of the request but its
+    list, symbol, category, listed_from, listed_to, known, and all_known: whether
+    every id the request lists is known.
     """
     scope = requests.filter(asset_ok() & quote_ok())
-    everything = _catalog_join(
-        scope.filter(F.col("symbols").isNull() | (F.size("symbols") == 0)).withColumn("symbol", F.lit(None)),
-        instruments, on_id=False,
-    )
-    listed = scope.filter(F.size("symbols") > 0).select(
-        "request_id", "asset_type", "quote_currency", F.explode("symbols").alias("symbol")
-    ).distinct()
-    chosen = _catalog_join(listed, instruments, on_id=True)
-    cols = [F.col("l.request_id").alias("request_id"), F.col("l.asset_type").alias("asset_type"),
-            F.col("i.id").alias("symbol"), F.col("i.start_date").alias("start_date"),
-            F.col("i.end_date").alias("end_date"), F.col("i.category").alias("category")]
-    return everything.select(*cols).unionByName(chosen.select(*cols))
-
-
-def unknown_symbols(requests: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Listed ids absent from the request's filtered catalog, compared exactly."""
-    scope = requests.filter(asset_ok() & quote_ok())
-    listed = scope.filter(F.size("symbols") > 0).select(
-        "request_id", "asset_type", "quote_currency", F.explode("symbols").alias("symbol")
-    ).distinct()
-    known = instruments.select("asset_type", "filter_quote", F.col("id").alias("symbol"))
-    missing = listed.alias("l").join(
-        known.alias("k"),
-        (F.col("l.asset_type") == F.col("k.asset_type"))
-        & F.col("l.quote_currency").eqNullSafe(F.col("k.filter_quote"))
-        & (F.col("l.symbol") == F.col("k.symbol")),
-        "left_anti",
-    )
-    return missing.select("request_id", "asset_type", "symbol")
+    catalog = instruments.select(
+        F.col("asset_type").alias("_market"), "filter_quote", "id", "category", F.col("start_date").alias("listed_from"),
+        F.col("end_date").alias("listed_to"))
+    in_catalog = (F.col("asset_type") == F.col("_market")) & F.col("quote_currency").eqNullSafe(F.col("filter_quote"))
+    cols = [*_REQUEST_COLUMNS, "symbol", "category", "listed_from", "listed_to", "known"]
+    everything = scope.filter(F.col("symbols").isNull() | (F.size("symbols") == 0)).join(catalog, in_catalog).withColumns(
+        {"symbol": F.col("id"), "known": F.lit(True)}).select(*cols, F.lit(True).alias("all_known"))
+    listed = scope.select(*_REQUEST_COLUMNS, F.explode(F.array_distinct("symbols")).alias("symbol"))
+    named = listed.join(catalog, in_catalog & (F.col("symbol") == F.col("id")), "left").withColumn(
+        "known", F.col("id").isNotNull())
+    return everything.unionByName(
+        named.select(*cols, F.min("known").over(Window.partitionBy("request_id")).alias("all_known")))
 
 
-def request_checks(requests: DataFrame, windows: DataFrame, unknown: DataFrame) -> DataFrame:
-    """First reason each request cannot run, in check order; valid when none applies."""
-    has_unknown = unknown.select("request_id").distinct().withColumn("_unknown", F.lit(True))
-    df = requests.join(windows.select("request_id", F.col("valid").alias("_window_ok")), "request_id", "left") \
-        .join(has_unknown, "request_id", "left")
+def symbol_select(symbols: DataFrame) -> DataFrame:
+    """The instruments each request selects, given :func:`requested_symbols`."""
+    return symbols.filter("known").select("request_id", "asset_type", "symbol")
+
+
+def unknown_symbols(symbols: DataFrame) -> DataFrame:
+    """Listed ids absent from the request's filtered catalog, given :func:`requested_symbols`."""
+    return symbols.filter("NOT known").select("request_id", "asset_type", "symbol")
+
+
+def _first_reason(unknown: Column) -> Column:
+    """First reason a request with its window cannot run, in check order; null when none applies."""
     freq_ok = (F.col("data_type") != "klines") | F.coalesce(F.col("freq").isin(*FREQS), F.lit(False))
-    reason = (
+    return (
         F.when(~F.coalesce(asset_ok(), F.lit(False)), F.lit("bad_asset_type"))
         .when(~F.coalesce(F.col("data_type").isin(*DATA_TYPES), F.lit(False)), F.lit("bad_data_type"))
         .when(~freq_ok, F.lit("bad_freq"))
         .when(~quote_ok(), F.lit("bad_quote"))
-        .when(~F.coalesce(F.col("_window_ok"), F.lit(False)), F.lit("bad_window"))
-        .when(F.coalesce(F.col("_unknown"), F.lit(False)), F.lit("unknown_symbol"))
+        .when(~F.col("window_ok"), F.lit("bad_window"))
+        .when(unknown, F.lit("unknown_symbol"))
     )
+
+
+def request_checks(requests: DataFrame, symbols: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """(request_id, valid, reason) of every request, given :func:`requested_symbols`."""
+    unknown = unknown_symbols(symbols).select("request_id").distinct().withColumn("_unknown", F.lit(True))
+    df = with_windows(requests, as_of).join(unknown, "request_id", "left")
+    reason = _first_reason(F.col("_unknown").isNotNull())
     return df.select("request_id", reason.isNull().alias("valid"), reason.alias("reason"))
 
 
-def effective_windows(requests: DataFrame, checks: DataFrame, selected: DataFrame, windows: DataFrame) -> DataFrame:
+def effective_windows(symbols: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Request window intersected with each selected symbol's clamped listing.
 
-    Only requests that pass every check; empty intersections are dropped.
-    Columns: request_id, asset_type, data_type, freq, symbol, category, window_start, window_end.
+    Takes :func:`requested_symbols`. Only requests that pass every check; empty
+    intersections are dropped. Columns: request_id, asset_type, data_type, freq,
+    symbol, category, window_start, window_end.
     """
-    ok = checks.filter("valid").select("request_id")
-    req = requests.join(ok, "request_id", "left_semi").select("request_id", "data_type", "freq")
-    df = (
-        selected.join(req, "request_id")
-        .join(windows.select("request_id", F.col("window_start").alias("_rs"), F.col("window_end").alias("_re")),
-              "request_id")
-        .withColumn("window_start", F.greatest(F.col("_rs"), F.col("start_date")))
-        .withColumn("window_end", F.least(F.col("_re"), F.col("end_date")))
-        .filter(F.col("window_start") <= F.col("window_end"))
-    )
-    return df.select("request_id", "asset_type", "data_type", "freq", "symbol", "category",
-                     "window_start", "window_end")
+    df = with_windows(symbols, as_of).filter(_first_reason(~F.col("all_known")).isNull())
+    return df.select(
+        "request_id", "asset_type", "data_type", "freq", "symbol", "category",
+        F.greatest("window_start", "listed_from").alias("window_start"),
+        F.least("window_end", "listed_to").alias("window_end"),
+    ).filter(F.col("window_start") <= F.col("window_end"))

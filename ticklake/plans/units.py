@@ -30,31 +30,31 @@ def daily_units(windows: DataFrame) -> DataFrame:
     ).withColumn("day", F.to_date("_instant")).drop("_instant")
 
 
+def _days():
+    return F.sequence(F.to_date("window_start"), F.to_date("window_end"), _one_day())
+
+
+def _months():
+    return F.sequence(F.trunc(F.to_date("window_start"), "month"), F.trunc(F.to_date("window_end"), "month"), _one_month())
+
+
 def whole_days(windows: DataFrame) -> DataFrame:
     """Every UTC date from the start's date to the end's date inclusive, as period_start."""
-    return windows.withColumn(
-        "period_start",
-        F.explode(F.sequence(F.to_date("window_start"), F.to_date("window_end"), _one_day())),
-    )
+    return windows.withColumn("period_start", F.explode(_days()))
 
 
 def monthly_units(windows: DataFrame) -> DataFrame:
     """First day of every UTC month the window touches, as ``month``."""
-    return windows.withColumn(
-        "month",
-        F.explode(F.sequence(F.trunc(F.to_date("window_start"), "month"), F.trunc(F.to_date("window_end"), "month"),
-                             _one_month())),
-    )
+    return windows.withColumn("month", F.explode(_months()))
 
 
 def work_manifest(windows: DataFrame) -> DataFrame:
     """Units by dataset: klines by month, trades by whole UTC day, funding once per symbol."""
-    cols = ["request_id", "asset_type", "data_type", "symbol", "freq", "category", "period_start"]
-    klines = monthly_units(windows.filter(F.col("data_type") == "klines")).withColumn("period_start", F.col("month"))
-    trades = whole_days(windows.filter(F.col("data_type") == "trades")).withColumn("freq", F.lit(None).cast("string"))
-    funding = windows.filter(F.col("data_type") == "fundingrate").withColumn(
-        "period_start", F.lit(None).cast("date")).withColumn("freq", F.lit(None).cast("string"))
-    return klines.select(*cols).unionByName(trades.select(*cols)).unionByName(funding.select(*cols))
+    kind = F.col("data_type")
+    periods = F.when(kind == "klines", _months()).when(kind == "trades", _days()).when(
+        kind == "fundingrate", F.array(F.lit(None).cast("date")))
+    return windows.select("request_id", "asset_type", "data_type", "symbol", F.when(kind == "klines", F.col("freq")).alias("freq"),
+                          "category", F.explode(periods).alias("period_start"))
 
 
 def kline_page_plan(months: DataFrame, page_size: int = KLINE_PAGE_SIZE) -> DataFrame:
@@ -96,5 +96,3 @@ def with_unit_path(manifest: DataFrame, root: str | None = None) -> DataFrame:
         "path", unit_path(F.col("asset_type"), F.col("data_type"), F.col("symbol"), F.col("freq"),
                           F.col("period_start"), **kwargs)
     )
-
-

@@ -119,15 +119,12 @@ def _requests(spark, root):
     return _t(spark, root, "download_requests")
 
 
-def _request_context(spark, root, as_of=AS_OF):
-    requests = _requests(spark, root)
-    instruments = cat.instruments_by_quote(_entries(spark, root, as_of))
-    windows = req.request_windows(requests, as_of)
-    unknown = req.unknown_symbols(requests, instruments)
-    checks = req.request_checks(requests, windows, unknown)
-    selected = req.symbol_select(requests, instruments)
-    effective = req.effective_windows(requests, checks, selected, windows)
-    return requests, instruments, windows, unknown, checks, selected, effective
+def _requested_symbols(spark, root, as_of=AS_OF):
+    return req.requested_symbols(_requests(spark, root), cat.instruments_by_quote(_entries(spark, root, as_of)))
+
+
+def _effective(spark, root, as_of=AS_OF):
+    return req.effective_windows(_requested_symbols(spark, root, as_of), as_of)
 
 
 def to_utc(spark: SparkSession, root: str) -> DataFrame:
@@ -143,39 +140,39 @@ def freq_code(spark: SparkSession, root: str) -> DataFrame:
 
 
 def request_checks(spark: SparkSession, root: str) -> DataFrame:
-    return _request_context(spark, root)[4]
+    return req.request_checks(_requests(spark, root), _requested_symbols(spark, root), AS_OF)
 
 
 def symbol_select(spark: SparkSession, root: str) -> DataFrame:
-    return _request_context(spark, root)[5].select("request_id", "asset_type", "symbol")
+    return req.symbol_select(_requested_symbols(spark, root))
 
 
 def unknown_symbols(spark: SparkSession, root: str) -> DataFrame:
-    return _request_context(spark, root)[3]
+    return req.unknown_symbols(_requested_symbols(spark, root))
 
 
 def effective_window(spark: SparkSession, root: str) -> DataFrame:
-    return _request_context(spark, root)[6].select(
+    return _effective(spark, root).select(
         "request_id", "asset_type", "data_type", "symbol", "window_start", "window_end")
 
 
 def daily_units(spark: SparkSession, root: str) -> DataFrame:
-    eff = _request_context(spark, root)[6].filter(F.col("data_type") == "trades")
+    eff = _effective(spark, root).filter(F.col("data_type") == "trades")
     return units.daily_units(eff)
 
 
 def monthly_units(spark: SparkSession, root: str) -> DataFrame:
-    eff = _request_context(spark, root)[6].filter(F.col("data_type") == "klines")
+    eff = _effective(spark, root).filter(F.col("data_type") == "klines")
     return units.monthly_units(eff).select("request_id", "asset_type", "symbol", "freq", "month")
 
 
 def work_manifest(spark: SparkSession, root: str) -> DataFrame:
-    return units.work_manifest(_request_context(spark, root)[6]).select(
+    return units.work_manifest(_effective(spark, root)).select(
         "request_id", "asset_type", "data_type", "symbol", "freq", "period_start")
 
 
 def _page_plan(spark, root):
-    eff = _request_context(spark, root)[6].filter(F.col("data_type") == "klines")
+    eff = _effective(spark, root).filter(F.col("data_type") == "klines")
     return units.kline_page_plan(units.monthly_units(eff))
 
 
@@ -189,7 +186,7 @@ def api_request_url(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unit_path(spark: SparkSession, root: str) -> DataFrame:
-    m = units.work_manifest(_request_context(spark, root)[6])
+    m = units.work_manifest(_effective(spark, root))
     return units.with_unit_path(m).select("request_id", "symbol", "period_start", "path")
 
 
@@ -211,7 +208,7 @@ def stale_kline_months(spark: SparkSession, root: str, as_of: dt.datetime = AS_O
 
 
 def missing_trade_days(spark: SparkSession, root: str) -> DataFrame:
-    return lake_plans.missing_trade_days(_request_context(spark, root)[6], _inventory(spark, root))
+    return lake_plans.missing_trade_days(_effective(spark, root), _inventory(spark, root))
 
 
 def trade_archive_url(spark: SparkSession, root: str) -> DataFrame:
@@ -223,15 +220,16 @@ def trade_archive_url(spark: SparkSession, root: str) -> DataFrame:
 
 def kline_refresh_plan(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
                        refresh_partial: bool = False) -> DataFrame:
-    return lake_plans.kline_refresh_plan(_request_context(spark, root, as_of)[6], _inventory(spark, root), as_of,
+    return lake_plans.kline_refresh_plan(_effective(spark, root, as_of), _inventory(spark, root), as_of,
                                          refresh_partial)
 
 
 def download_plan(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Write the manifest of units still to fetch and the unknown symbols of each request; return the manifest."""
-    context = _request_context(spark, root, as_of)
-    settled(context[3], "unknown_symbols")
-    return settled(lake_plans.download_plan(context[6], _inventory(spark, root), as_of), "download_plan")
+    symbols = settled(_requested_symbols(spark, root, as_of), "requested_symbols")
+    settled(req.unknown_symbols(symbols), "unknown_symbols")
+    windows = req.effective_windows(symbols, as_of)
+    return settled(lake_plans.download_plan(windows, _inventory(spark, root), as_of), "download_plan")
 
 
 def requested_load(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 
+from ticklake.llm import repeats, suffix_dedup
 from ticklake.llm.substring_dedup import remove_repeated_passages
 from ticklake.llm.suffix_dedup import remove_repeated_bytes
 
@@ -61,6 +62,18 @@ def test_bytes_that_stand_earlier_go(spark):
         assert got == _bytes_by_brute_force(rows, length)
 
 
+def test_runs_of_very_frequent_grams_are_split_exactly(spark, monkeypatch):
+    def every_gram(texts, unit):
+        return [r.gram for r in texts.mapInArrow(repeats._scan(unit), repeats._RUNS).select("gram").distinct().collect()]
+
+    monkeypatch.setattr(suffix_dedup, "hot_grams", every_gram)
+    rows = _texts()
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for length in (100, 20):
+        got = {r[0]: (r[1], r[2], r[3], bytes(r[4])) for r in remove_repeated_bytes(docs, min_bytes=length).collect()}
+        assert got == _bytes_by_brute_force(rows, length)
+
+
 def test_passages_of_earlier_documents_go(spark):
     rows = _texts()
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], SCHEMA).repartition(3)

@@ -113,7 +113,7 @@ def _scan(unit: Unit):
     return scan
 
 
-def _hot_grams(texts: DataFrame, unit: Unit) -> list[int]:
+def hot_grams(texts: DataFrame, unit: Unit) -> list[int]:
     """Very frequent grams, judged by a sample: they only decide where rows are dealt, not any result."""
     runs = texts.sample(HOT_SAMPLE, seed=1).mapInArrow(_scan(unit), _RUNS)
     counts = runs.groupBy("gram").agg(F.count("*").alias("n")).where("n >= 8")
@@ -121,9 +121,11 @@ def _hot_grams(texts: DataFrame, unit: Unit) -> list[int]:
     return [r.gram for r in counts.withColumn("total", total).where(F.col("n") > F.col("total") * HOT_SHARE).collect()]
 
 
-def runs_by_document(texts: DataFrame, unit: Unit) -> DataFrame:
-    """Per document its repeated and its open runs: (id, tag, runs: place, gram), where only open runs have a gram."""
-    hot = _hot_grams(texts, unit)
+def runs_by_document(texts: DataFrame, unit: Unit, hot: list[int]) -> DataFrame:
+    """Per document its repeated and its open runs: (id, tag, runs: place, gram), where only open runs have a gram.
+
+    ``hot`` is :func:`hot_grams`.
+    """
     lanes = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.col("gram").isin(hot) if hot else F.lit(False)
     runs = texts.mapInArrow(_scan(unit), _RUNS).withColumn(

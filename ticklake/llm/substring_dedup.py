@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .repeats import Unit, keyed, later_in_group, merged, packed, run_arrays, runs_by_document, with_runs
+from .repeats import Unit, hot_grams, keyed, later_in_group, merged, packed, run_arrays, runs_by_document, with_runs
 from .text_arrays import SpanHash, chunks, flat, mix
 
 MIN_WORDS = 13
@@ -101,7 +101,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     unit = Unit(words=True, window=min_words, gram=max(1, min_words * 2 // 5), same_document=False)
     texts = keyed(docs, id_col, text_col)
-    windows = with_runs(texts, runs_by_document(texts, unit)).mapInArrow(_extend(unit), _EXTENDED)
+    windows = with_runs(texts, runs_by_document(texts, unit, hot_grams(texts, unit))).mapInArrow(_extend(unit), _EXTENDED)
     first = F.min("id").over(Window.partitionBy("window"))
     spans = windows.withColumn("first", first).where((F.col("place") % 2 == 1) | (F.col("id") > F.col("first")))
     out = with_runs(texts, places_by_document(spans)).mapInArrow(

@@ -13,11 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .repeats import Unit, keyed, merged, run_arrays, runs_by_document, spans_by_document, with_runs
-from .text_arrays import flat
+from .repeats import Unit, hot_grams, keyed, merged, run_arrays, runs_by_document, spans_by_document, with_runs
+from .text_arrays import SpanHash, flat
 
 MIN_BYTES = 100
 
@@ -51,8 +52,28 @@ class SuffixLevels:
             self.levels.append(both)
 
 
-def _contexts(length: int):
+def _split(text: np.ndarray, gram: int, start: int, count: int, unit: Unit) -> Iterator[tuple[int, int, int]]:
+    """(key, start, count): a run of a very frequent gram in pieces that few others meet.
+
+    A piece holds the windows with about the same distance to the anchor gram. Most
+    of their bytes are common to all of them, and those bytes make the key, so equal
+    windows still meet while the gram's other contexts go elsewhere.
+    """
+    first = start + count - 1  # every window of the run covers the anchor, which stands here or later
+    at = np.arange(unit.window - count - unit.gram + 2)
+    same = SpanHash(text[first:start + unit.window])(at, at + unit.gram) == np.int64(gram).view(np.uint64)
+    anchor = first + int(np.argmax(same))
+    width = max(1, unit.window // 6)
+    for k in range((anchor - first) // width, (anchor - start) // width + 1):
+        low, high = max(start, anchor - (k + 1) * width + 1), min(first, anchor - k * width)
+        common = text[anchor - k * width:anchor - (k + 1) * width + 1 + unit.window]
+        yield int(np.uint64(xxhash.xxh64_intdigest(common.tobytes(), k)).view(np.int64)), low, high - low + 1
+
+
+def _contexts(unit: Unit, hot: list[int]):
     """Text around every open run; stretches already known to repeat pass through without text."""
+    length, frequent = unit.window, np.array(hot, np.int64)
+
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = flat(batch.column("text"))
@@ -64,8 +85,12 @@ def _contexts(length: int):
                 done = own["repeated"]
                 first, end = merged(own["start"][done], (own["start"] + own["count"])[done])
                 rows += [(int(ids[row] ^ a), ids[row], tags[row], a, b - a, None) for a, b in zip(first, end)]
-                rows += [(g, ids[row], tags[row], a, n, text[a:a + n + length - 1].tobytes()) for g, a, n in
-                         zip(own["gram"][~done], own["start"][~done], own["count"][~done])]
+                split = ~done & np.isin(own["gram"], frequent)
+                whole = ~done & ~split
+                pieces = list(zip(own["gram"][whole], own["start"][whole], own["count"][whole]))
+                for run in zip(own["gram"][split], own["start"][split], own["count"][split]):
+                    pieces += _split(text, *run, unit)
+                rows += [(g, ids[row], tags[row], a, n, text[a:a + n + length - 1].tobytes()) for g, a, n in pieces]
                 if len(rows) >= 5000:
                     yield _context_batch(rows)
                     rows = []
@@ -174,8 +199,9 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     unit = Unit(words=False, window=min_bytes, gram=max(1, min_bytes * 2 // 5), same_document=True)
     texts = keyed(docs, id_col, text_col)
-    contexts = with_runs(texts, runs_by_document(texts, unit)).mapInArrow(
-        _contexts(min_bytes), "gram long, id long, tag int, start long, count long, context binary")
+    hot = hot_grams(texts, unit)
+    contexts = with_runs(texts, runs_by_document(texts, unit, hot)).mapInArrow(
+        _contexts(unit, hot), "gram long, id long, tag int, start long, count long, context binary")
     spans = (contexts.repartition("gram").sortWithinPartitions("id", "start", "tag")
              .mapInArrow(_scan_levels(min_bytes), "id long, tag int, start long, count long"))
     out = with_runs(texts, spans_by_document(spans)).mapInArrow(

@@ -29,6 +29,9 @@ MIN_TEXTS = 10
 CONSTANT = 0.5
 SIMILAR = 0.6
 
+# Tasks that share the lines of one leaf.
+LANES = 32
+
 _FIELD = re.compile(rb"(?<!\S)[^\s0-9]*[0-9]\S*")
 _WILD = b"<*>"
 
@@ -99,9 +102,14 @@ def _templates(members: DataFrame, min_texts: int) -> DataFrame:
     field = F.when(F.col("top.n") > F.col("all") * CONSTANT, F.col("top.token"))
     template = places.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("place", field.alias("token")))).alias("t"))
     same = F.expr("size(filter(zip_with(tokens, t, (a, b) -> a = b.token), x -> x))")
-    close = lines.join(template, "leaf").where(same >= F.size("tokens") * SIMILAR)
-    held = close.groupBy("leaf").agg(F.sum("texts").alias("held")).where(F.col("held") >= min_texts)
-    return close.join(held, "leaf").select("leaf", "body")
+    # The lines of a leaf are dealt over lanes, each with its own copy of the leaf's template.
+    lanes = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(LANES - 1).cast("long"))).alias("lane")
+    dealt = lines.withColumn("lane", F.pmod("body", F.lit(LANES).cast("long")))
+    close = dealt.join(template.select("*", lanes), ["leaf", "lane"]).where(
+        same >= F.size("tokens") * SIMILAR)
+    held = close.groupBy("leaf", "lane").agg(F.sum("texts").alias("held")).groupBy("leaf").agg(
+        F.sum("held").alias("held")).where(F.col("held") >= min_texts)
+    return close.join(held.select("leaf", lanes), ["leaf", "lane"]).select("leaf", "body")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

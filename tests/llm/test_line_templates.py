@@ -27,3 +27,17 @@ def test_a_template_needs_enough_texts(spark):
     found = drop_template_lines(docs, min_texts=9).collect()
     assert sorted(r.n_dropped for r in found)[:2] == [0, 1] or {r.n_dropped for r in found} == {0, 2}
     assert drop_template_lines(docs.limit(0)).count() == 0
+
+
+def _kept(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id: r.kept for r in drop_template_lines(docs).collect()}
+
+
+def test_a_leaf_may_hold_several_templates(spark):
+    lines = ["This article was written by our news editors in Berlin",
+             "This article was first published on the company blog yesterday",
+             "This article was paid for with a grant from {}"]
+    places = ["Rome", "Oslo", "Bonn", "Kiel", "yesterday"]
+    texts = [lines[k % 3].format(places[k // 3 % 5]) + f"\nword{'x' * k}" for k in range(45)]
+    assert _kept(spark, texts) == {k: f"word{'x' * k}" for k in range(45)}

@@ -1,10 +1,10 @@
 """Removal of boilerplate lines by a fixed-depth template tree, as used for parsing logs.
 
 A line descends by its number of tokens and its leading tokens, with fields that
-hold digits masked, to a leaf. In each leaf that several texts reach, a position
-stays constant if most lines agree on its token and is a variable field
-otherwise. Lines close to their leaf's template are dropped once enough
-different texts hold it.
+hold digits masked, to a leaf. A leaf may hold several templates: each line names
+one by those of its further tokens that most texts hold at the same place, and
+the rest are variable fields. Lines are dropped once enough different texts hold
+their template.
 """
 
 from __future__ import annotations
@@ -22,15 +22,10 @@ from ..session import checkpoint_dir
 from .repeats import NO_ID, keyed
 
 DEPTH = 3
-MIN_TOKENS = 4
 MIN_TEXTS = 10
 
-# Share of a leaf's lines that must agree for a constant, and of a line's tokens that must match the template.
-CONSTANT = 0.5
-SIMILAR = 0.6
-
-# Tasks that share the lines of one leaf.
-LANES = 32
+# Percentage of their tokens that lines of one template share.
+SIMILAR = 60
 
 _FIELD = re.compile(rb"(?<!\S)[^\s0-9]*[0-9]\S*")
 _WILD = b"<*>"
@@ -45,11 +40,14 @@ def _hash(data: bytes) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
+_FIELD_TOKEN = _hash(_WILD)
+
+
 def _lines(text: str | None) -> Iterator[tuple[int, int, list[bytes]]]:
     """(line number, leaf, masked tokens) of every line long enough to be a template."""
     for k, line in enumerate(_FIELD.sub(_WILD, (text or "").encode()).split(b"\n")):
         tokens = line.split()
-        if len(tokens) >= MIN_TOKENS:
+        if len(tokens) > DEPTH and tokens.count(_WILD) < len(tokens):
             yield k, _hash(b"%d " % len(tokens) + b" ".join(tokens[:DEPTH])), tokens
 
 
@@ -64,7 +62,7 @@ def _leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _members(bits: np.ndarray):
-    """The lines of recurring leaves, with a hash per token."""
+    """The lines of recurring leaves, with a hash per token after the leading ones."""
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
@@ -72,7 +70,7 @@ def _members(bits: np.ndarray):
                 for k, leaf, tokens in _lines(text):
                     slot = leaf & (_FILTER_BITS - 1)
                     if bits[slot >> 3] >> (slot & 7) & 1:
-                        out.append((doc, tag, k, leaf, _hash(b" ".join(tokens)), [_hash(t) for t in tokens]))
+                        out.append((doc, tag, k, leaf, _hash(b" ".join(tokens)), [_hash(t) for t in tokens[DEPTH:]]))
             columns = list(zip(*out)) or [[]] * 6
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(),
@@ -92,24 +90,40 @@ def _leaf_bits(leaves: DataFrame) -> np.ndarray:
     return bits
 
 
+def _cores(lines: DataFrame, min_texts: int) -> DataFrame:
+    """(leaf, body, texts, places, core) of lines that may share a template with others.
+
+    ``places`` are the line's tokens that enough texts hold at their place, the most held first.
+    ``core`` is the part that names its template: the most held word, and the most held of the others.
+    """
+    at = lines.select("leaf", "body", "texts", F.size("tokens").alias("n"), F.posexplode("tokens").alias("place", "token"))
+    held = at.groupBy("leaf", "place", "token").agg(
+        F.sum("texts").alias("held")).where(F.col("held") >= min_texts)
+    need = F.greatest(F.ceil((F.col("n") + DEPTH) * SIMILAR / 100).cast("int") - DEPTH, F.lit(1))
+    word = F.expr(f"filter(places, x -> x.token <> {_FIELD_TOKEN}L)[0]")
+    return (at.join(held, ["leaf", "place", "token"]).groupBy("leaf", "body", "texts", "n").agg(
+        F.array_sort(F.collect_list(F.struct((-F.col("held")).alias("rank"), "place", "token"))).alias("places"))
+        .where(F.size("places") >= need).withColumn("word", word).where("word IS NOT NULL")
+        .select("leaf", "body", "texts", "places", F.concat(F.array("word"), F.slice(
+            F.expr("filter(places, x -> x.place <> word.place)"), F.lit(1), need - 1)).alias("core")))
+
+
 def _templates(members: DataFrame, min_texts: int) -> DataFrame:
     """(leaf, body): the lines that belong to a template held by at least ``min_texts`` different texts."""
     lines = members.groupBy("leaf", "body", "tag").agg(F.first("tokens").alias("tokens")).groupBy("leaf", "body").agg(
-        F.count("*").alias("texts"), F.first("tokens").alias("tokens"))
-    at = lines.select("leaf", "texts", F.posexplode("tokens").alias("place", "token"))
-    counts = at.groupBy("leaf", "place", "token").agg(F.sum("texts").alias("n"))
-    places = counts.groupBy("leaf", "place").agg(F.max(F.struct("n", "token")).alias("top"), F.sum("n").alias("all"))
-    field = F.when(F.col("top.n") > F.col("all") * CONSTANT, F.col("top.token"))
-    template = places.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("place", field.alias("token")))).alias("t"))
-    same = F.expr("size(filter(zip_with(tokens, t, (a, b) -> a = b.token), x -> x))")
-    # The lines of a leaf are dealt over lanes, each with its own copy of the leaf's template.
-    lanes = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(LANES - 1).cast("long"))).alias("lane")
-    dealt = lines.withColumn("lane", F.pmod("body", F.lit(LANES).cast("long")))
-    close = dealt.join(template.select("*", lanes), ["leaf", "lane"]).where(
-        same >= F.size("tokens") * SIMILAR)
-    held = close.groupBy("leaf", "lane").agg(F.sum("texts").alias("held")).groupBy("leaf").agg(
-        F.sum("held").alias("held")).where(F.col("held") >= min_texts)
-    return close.join(held.select("leaf", lanes), ["leaf", "lane"]).select("leaf", "body")
+        F.count("*").alias("texts"), F.first("tokens").alias("tokens")).checkpoint()
+    whole = lines.where(F.col("texts") >= min_texts).select("leaf", "body")
+    cores = _cores(lines, min_texts).withColumn("key", F.xxhash64("core")).checkpoint()
+    rare = cores.where(F.col("texts") < min_texts)
+    found = cores.groupBy("leaf", "key").agg(F.sum("texts").alias("held")).where(F.col("held") >= min_texts).drop("held")
+    own = rare.join(found, ["leaf", "key"], "left_semi")
+    # A field may hold a token that other templates of the leaf made common: such lines hold a template's core too.
+    # They are looked up by the core's least held token.
+    named = cores.join(found, ["leaf", "key"], "left_semi").groupBy("leaf", "key").agg(F.first("core").alias("core")).select(
+        "leaf", "core", F.array_max("core").alias("at"))
+    others = rare.join(found, ["leaf", "key"], "left_anti").select("leaf", "body", "places", F.explode("places").alias("at"))
+    close = others.join(named, ["leaf", "at"]).where(F.size(F.array_except("core", "places")) == 0)
+    return whole.unionByName(own.select("leaf", "body")).unionByName(close.select("leaf", "body"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +145,7 @@ def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Lines end at a newline. Exact copies of a text count once towards
     ``min_texts``, so copied documents do not make their own prose boilerplate.
-    Lines under ``MIN_TOKENS`` tokens stay. A null text stays null with no lines;
+    Lines of up to ``DEPTH`` tokens and lines of nothing but fields stay. A null text stays null with no lines;
     repeated rows and null ids keep their rows. Other columns are ignored.
     """
     checkpoint_dir(docs.sparkSession)

@@ -41,3 +41,8 @@ def test_a_leaf_may_hold_several_templates(spark):
     places = ["Rome", "Oslo", "Bonn", "Kiel", "yesterday"]
     texts = [lines[k % 3].format(places[k // 3 % 5]) + f"\nword{'x' * k}" for k in range(45)]
     assert _kept(spark, texts) == {k: f"word{'x' * k}" for k in range(45)}
+
+
+def test_prose_with_equal_beginnings_stays(spark):
+    texts = [f"It was a {'d' * k} {'n' * k}\nIt was a long {'d' * k} {'n' * k} again" for k in range(1, 30)]
+    assert _kept(spark, texts) == dict(enumerate(texts))

@@ -24,7 +24,7 @@ from .repeats import NO_ID, keyed
 DEPTH = 3
 MIN_TEXTS = 10
 
-# Percentage of their tokens that lines of one template share.
+# Percentage of the tokens after the leading ones that lines of one template share.
 SIMILAR = 60
 
 _FIELD = re.compile(rb"(?<!\S)[^\s0-9]*[0-9]\S*")
@@ -99,7 +99,7 @@ def _cores(lines: DataFrame, min_texts: int) -> DataFrame:
     at = lines.select("leaf", "body", "texts", F.size("tokens").alias("n"), F.posexplode("tokens").alias("place", "token"))
     held = at.groupBy("leaf", "place", "token").agg(
         F.sum("texts").alias("held")).where(F.col("held") >= min_texts)
-    need = F.greatest(F.ceil((F.col("n") + DEPTH) * SIMILAR / 100).cast("int") - DEPTH, F.lit(1))
+    need = F.ceil(F.col("n") * SIMILAR / 100).cast("int")
     word = F.expr(f"filter(places, x -> x.token <> {_FIELD_TOKEN}L)[0]")
     return (at.join(held, ["leaf", "place", "token"]).groupBy("leaf", "body", "texts", "n").agg(
         F.array_sort(F.collect_list(F.struct((-F.col("held")).alias("rank"), "place", "token"))).alias("places"))

@@ -46,3 +46,8 @@ def test_a_leaf_may_hold_several_templates(spark):
 def test_prose_with_equal_beginnings_stays(spark):
     texts = [f"It was a {'d' * k} {'n' * k}\nIt was a long {'d' * k} {'n' * k} again" for k in range(1, 30)]
     assert _kept(spark, texts) == dict(enumerate(texts))
+
+
+def test_short_lines_go_if_they_recur_whole(spark):
+    texts = [f"All rights reserved.\nAll rights {'x' * k}\nPage {k}\n{k}\n\nShare" for k in range(1, 13)]
+    assert _kept(spark, texts) == {k - 1: f"All rights {'x' * k}\n{k}\n" for k in range(1, 13)}

@@ -44,10 +44,10 @@ _FIELD_TOKEN = _hash(_WILD)
 
 
 def _lines(text: str | None) -> Iterator[tuple[int, int, list[bytes]]]:
-    """(line number, leaf, masked tokens) of every line long enough to be a template."""
+    """(line number, leaf, masked tokens) of every line that holds more than fields."""
     for k, line in enumerate(_FIELD.sub(_WILD, (text or "").encode()).split(b"\n")):
         tokens = line.split()
-        if len(tokens) > DEPTH and tokens.count(_WILD) < len(tokens):
+        if tokens.count(_WILD) < len(tokens):
             yield k, _hash(b"%d " % len(tokens) + b" ".join(tokens[:DEPTH])), tokens
 
 
@@ -145,7 +145,8 @@ def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Lines end at a newline. Exact copies of a text count once towards
     ``min_texts``, so copied documents do not make their own prose boilerplate.
-    Lines of up to ``DEPTH`` tokens and lines of nothing but fields stay. A null text stays null with no lines;
+    Lines of up to ``DEPTH`` tokens go only if the whole masked line recurs, and
+    lines of nothing but fields stay. A null text stays null with no lines;
     repeated rows and null ids keep their rows. Other columns are ignored.
     """
     checkpoint_dir(docs.sparkSession)

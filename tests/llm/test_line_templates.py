@@ -51,3 +51,9 @@ def test_prose_with_equal_beginnings_stays(spark):
 def test_short_lines_go_if_they_recur_whole(spark):
     texts = [f"All rights reserved.\nAll rights {'x' * k}\nPage {k}\n{k}\n\nShare" for k in range(1, 13)]
     assert _kept(spark, texts) == {k - 1: f"All rights {'x' * k}\n{k}\n" for k in range(1, 13)}
+
+
+def test_one_text_counts_once_however_many_lines_it_holds(spark):
+    long = "\n".join(f"Then the old king went to the town of {'x' * k}" for k in range(1, 30))
+    texts = [long, *(f"Then the old {' '.join(c * k for c in 'abcdefg')}" for k in range(1, 15))]
+    assert _kept(spark, texts) == dict(enumerate(texts))

@@ -62,20 +62,31 @@ def _leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _members(bits: np.ndarray):
-    """The lines of recurring leaves, with a hash per token after the leading ones."""
+    """The lines of recurring leaves, with a hash per token after the leading ones.
+
+    ``again`` lists the places whose token an earlier, differing line of the text has in the same leaf.
+    """
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for doc, tag, text in zip(*(batch.column(c).to_pylist() for c in ("id", "tag", "text"))):
+                bodies: dict[tuple[int, int], tuple[list[int], list[int]]] = {}
+                seen: dict[int, set[tuple[int, int]]] = {}
                 for k, leaf, tokens in _lines(text):
                     slot = leaf & (_FILTER_BITS - 1)
                     if bits[slot >> 3] >> (slot & 7) & 1:
-                        out.append((doc, tag, k, leaf, _hash(b" ".join(tokens)), [_hash(t) for t in tokens[DEPTH:]]))
-            columns = list(zip(*out)) or [[]] * 6
+                        body = _hash(b" ".join(tokens))
+                        if (leaf, body) not in bodies:
+                            rest = [_hash(t) for t in tokens[DEPTH:]]
+                            held = seen.setdefault(leaf, set())
+                            bodies[leaf, body] = rest, [p for p, t in enumerate(rest) if (p, t) in held]
+                            held.update(enumerate(rest))
+                        out.append((doc, tag, k, leaf, body, *bodies[leaf, body]))
+            columns = list(zip(*out)) or [[]] * 7
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(),
-                                                          pa.list_(pa.int64())))],
-                names=["id", "tag", "line", "leaf", "body", "tokens"])
+                                                          pa.list_(pa.int64()), pa.list_(pa.int32())))],
+                names=["id", "tag", "line", "leaf", "body", "tokens", "again"])
 
     return members
 
@@ -90,14 +101,18 @@ def _leaf_bits(leaves: DataFrame) -> np.ndarray:
     return bits
 
 
-def _cores(lines: DataFrame, min_texts: int) -> DataFrame:
+def _cores(members: DataFrame, lines: DataFrame, min_texts: int) -> DataFrame:
     """(leaf, body, texts, places, core) of lines that may share a template with others.
 
     ``places`` are the line's tokens that enough texts hold at their place, the most held first.
     ``core`` is the part that names its template: the most held word, and the most held of the others.
     """
     at = lines.select("leaf", "body", "texts", F.size("tokens").alias("n"), F.posexplode("tokens").alias("place", "token"))
-    held = at.groupBy("leaf", "place", "token").agg(
+    # A text that holds a token in several lines of the leaf counts once.
+    again = members.where(F.size("again") > 0).dropDuplicates(["leaf", "body", "tag"]).select(
+        "leaf", "tokens", F.explode("again").alias("place")).select(
+        "leaf", "place", F.expr("tokens[place]").alias("token"), F.lit(-1).cast("long").alias("texts"))
+    held = at.select("leaf", "place", "token", "texts").unionByName(again).groupBy("leaf", "place", "token").agg(
         F.sum("texts").alias("held")).where(F.col("held") >= min_texts)
     need = F.ceil(F.col("n") * SIMILAR / 100).cast("int")
     word = F.expr(f"filter(places, x -> x.token <> {_FIELD_TOKEN}L)[0]")
@@ -113,9 +128,12 @@ def _templates(members: DataFrame, min_texts: int) -> DataFrame:
     lines = members.groupBy("leaf", "body", "tag").agg(F.first("tokens").alias("tokens")).groupBy("leaf", "body").agg(
         F.count("*").alias("texts"), F.first("tokens").alias("tokens")).checkpoint()
     whole = lines.where(F.col("texts") >= min_texts).select("leaf", "body")
-    cores = _cores(lines, min_texts).withColumn("key", F.xxhash64("core")).checkpoint()
+    cores = _cores(members, lines, min_texts).withColumn("key", F.xxhash64("core")).checkpoint()
+    # Lines that enough texts hold settle their template; the texts of the others are told apart by tag.
     rare = cores.where(F.col("texts") < min_texts)
-    found = cores.groupBy("leaf", "key").agg(F.sum("texts").alias("held")).where(F.col("held") >= min_texts).drop("held")
+    tags = members.select("leaf", "body", "tag").join(rare.select("leaf", "body", "key"), ["leaf", "body"]).select(
+        "leaf", "key", "tag").distinct().groupBy("leaf", "key").count().where(F.col("count") >= min_texts)
+    found = cores.where(F.col("texts") >= min_texts).select("leaf", "key").unionByName(tags.select("leaf", "key")).distinct()
     own = rare.join(found, ["leaf", "key"], "left_semi")
     # A field may hold a token that other templates of the leaf made common: such lines hold a template's core too.
     # They are looked up by the core's least held token.
@@ -154,7 +172,7 @@ def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     recurring = (texts.mapInArrow(_leaves, "leaf long, tag int").distinct().groupBy("leaf").count()
                  .where(F.col("count") >= min_texts))
     members = texts.mapInArrow(_members(_leaf_bits(recurring)), "id long, tag int, line int, leaf long, body long, "
-                               "tokens array<long>").checkpoint()
+                               "tokens array<long>, again array<int>").checkpoint()
     dropped = members.join(_templates(members, min_texts), ["leaf", "body"], "left_semi").groupBy("id", "tag").agg(
         F.collect_set("line").alias("lines"))
     out = texts.join(dropped, ["id", "tag"], "left").mapInArrow(_cut, "id long, n_lines long, n_dropped long, kept string")

@@ -67,3 +67,11 @@ def test_odd_tables(spark):
     assert sorted((r.doc_id or 0, r.item_id) for r in find_leaks(docs, items).collect()) == [(0, 9), (1, 9)]
     assert [r.doc_id for r in drop_leaks(docs, items).collect()] == [2]
     assert find_leaks(docs.limit(0), items).count() == 0 and drop_leaks(docs, items.limit(0)).count() == 4
+
+
+def test_an_edited_item_is_found_however_many_documents_hold_it(spark):
+    item = [f"q{k}" for k in range(1, 16)]
+    edited = " ".join("edited" if k in (4, 9, 14) else w for k, w in enumerate(item, 1))
+    docs = spark.createDataFrame([(k, f"own{k} {edited} text{k}") for k in range(40)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert {r.doc_id for r in find_leaks(docs, items).collect()} == set(range(40))

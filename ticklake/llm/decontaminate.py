@@ -1,9 +1,9 @@
 """Benchmark decontamination: n-gram seeds find passages, Smith-Waterman alignment scores them.
 
-Short word n-grams of the test items are looked up in every document. A pair of
-document and item is aligned if it shares an n-gram that few documents hold, or
-several n-grams. The local alignment tolerates replaced, inserted and dropped
-words, so edited copies are found and chance phrases are not.
+Short word n-grams of the test items are looked up in every document. Every pair
+of document and item that shares one is aligned, however many other documents
+hold it. The local alignment tolerates replaced, inserted and dropped words, so
+edited copies are found and chance phrases are not.
 """
 
 from __future__ import annotations
@@ -20,11 +20,6 @@ from .text_arrays import SpanHash, chunks, word_bounds
 
 SEED_WORDS = 4
 
-# A seed is rare if at most this share of documents holds it (or a handful do).
-RARE_SHARE = 1 / 2000
-RARE_LEAST = 5
-COMMON_SEEDS = 3
-
 MATCH, MISMATCH, GAP = 2, -1, -1
 MIN_SCORE = 0.5
 MIN_MATCHES = 8
@@ -130,15 +125,10 @@ def _leaks(docs: DataFrame, items: DataFrame, id_col: str, text_col: str, item_c
     texts, tests = keyed(docs, id_col, text_col), keyed(items, item_col, item_text_col).distinct()
     item_seeds = tests.mapInArrow(_seeds(None), _SEEDS)
     hits = texts.mapInArrow(_seeds(_filter_bits(item_seeds)), _SEEDS)
-    rare = max(RARE_LEAST, int(docs.count() * RARE_SHARE))
     own = item_seeds.select("gram", F.col("id").alias("item"), F.col("tag").alias("item_tag"),
                             F.col("place").alias("item_place"))
-    spread = hits.select("gram", "id", "tag", "place").join(own, "gram")
-    holders = spread.groupBy("gram").agg(F.approx_count_distinct("id").alias("holders"))
-    pairs = (spread.join(holders, "gram").groupBy("id", "tag", "item", "item_tag").agg(
-        F.countDistinct("gram").alias("seeds"), F.min("holders").alias("holders"),
+    pairs = hits.select("gram", "id", "tag", "place").join(own, "gram").groupBy("id", "tag", "item", "item_tag").agg(
         F.collect_set(F.col("place") - F.col("item_place")).alias("begins"))
-        .where((F.col("holders") <= rare) | (F.col("seeds") >= COMMON_SEEDS)))
     named = pairs.join(tests.select(F.col("id").alias("item"), F.col("tag").alias("item_tag"), "text"),
                        ["item", "item_tag"])
     found = named.groupBy("id", "tag").agg(F.collect_list(F.struct("item", "text", "begins")).alias("found"))

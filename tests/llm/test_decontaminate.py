@@ -75,3 +75,11 @@ def test_an_edited_item_is_found_however_many_documents_hold_it(spark):
     docs = spark.createDataFrame([(k, f"own{k} {edited} text{k}") for k in range(40)], "doc_id long, text string")
     items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
     assert {r.doc_id for r in find_leaks(docs, items).collect()} == set(range(40))
+
+
+def test_short_items_are_found_where_they_stand_whole(spark):
+    docs = spark.createDataFrame([(1, "He asked: who wrote the Iliad? Nobody knew."), (2, "who wrote the long Iliad"),
+                                  (3, "who wrote the Odyssey"), (4, "name the largest moon of Saturn")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Who wrote the Iliad?"), (2, "Name the largest moon of Saturn.")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.score, r.first_word, r.end_word) for r in find_leaks(docs, items).collect()}
+    assert found == {(1, 1, 1.0, 2, 6), (4, 2, 1.0, 0, 6)}

@@ -95,7 +95,7 @@ def _score(min_score: float):
                 words = np.array([codes.setdefault(w, len(codes)) for w in text.encode().translate(PLAIN).split()])
                 for pair in found:
                     item = np.array([codes.get(w, -1) for w in pair["text"].encode().translate(PLAIN).split()])
-                    least = max(min_score * MATCH * len(item), MATCH * MIN_MATCHES)
+                    least = max(min_score * MATCH * len(item), MATCH * min(MIN_MATCHES, len(item)))
                     # The item may lie anywhere its seeds allow, with room for inserted words.
                     begin = np.array(pair["begins"])
                     slack = len(item) // 4 + 4
@@ -142,7 +142,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
     Returns (``id_col``, ``item_col``, score, first_word, end_word): the alignment
     score as a share of a perfect copy's, and the best passage by word position.
-    Null and blank texts, and items under ``MIN_MATCHES`` words, match nothing.
+    Items under ``MIN_MATCHES`` words match only where they stand whole. Null and
+    blank texts, and items under ``SEED_WORDS`` words, match nothing: a word or
+    two of common speech stand in documents that never saw the item.
     Null ids stay null; repeated rows are reported once. Other columns are ignored.
     """
     found = _leaks(docs, items, id_col, text_col, item_col, item_text_col, min_score)

@@ -82,3 +82,9 @@ def test_null_ids_repeated_rows_and_empty_table(spark):
     assert got == [(0, 0), (0, 4), (4, 4), (4, 4)]
     assert sorted(r.doc_id or 0 for r in keep_one_per_group(docs).collect()) == [0, 0, 4]
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_each_group_keeps_a_document_when_texts_share_an_id(spark):
+    rows = [(4, "a b c d e"), (4, "one two three four five"), (4, "x y z"), (1, "x y z"), (4, "a b c d e"), (7, "a b c d e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(tuple(r) for r in keep_one_per_group(docs).collect()) == [(1, "x y z"), *sorted(rows[:2])]

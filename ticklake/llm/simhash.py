@@ -34,6 +34,7 @@ _LOWER[65:91] += 32
 
 
 def _fingerprints(width: int):
+    """The fingerprint of every text, after the other columns."""
     def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh64_digest
         for part, data, offsets in chunks(batches, "text"):
@@ -57,8 +58,10 @@ def _fingerprints(width: int):
                 full = np.flatnonzero(count)
                 totals = np.add.reduceat(bits, (np.cumsum(count) - count)[full], axis=0, dtype=np.int64)
                 found[full] = np.packbits(totals * 2 > count[full, None], axis=1)
+            others = [c for c in part.schema.names if c != "text"]
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.array(found.view(">i8").ravel().astype(np.int64))], names=["id", "fingerprint"])
+                [*(part.column(c) for c in others), pa.array(found.view(">i8").ravel().astype(np.int64))],
+                names=[*others, "fingerprint"])
 
     return fingerprints
 
@@ -175,6 +178,16 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             .sortWithinPartitions("key", "equal").mapInArrow(_links(ring), "a long, b long").where("a <> b"))
 
 
+def _grouped(found: DataFrame, id_col: str, max_bits: int) -> DataFrame:
+    """``found`` with the group of each fingerprint: its root fingerprint and component_id."""
+    distinct = found.groupBy("fingerprint").agg(F.min(id_col).alias("least"))
+    roots = connected_components(near_links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
+    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    groups = rooted.join(least, "root").select("fingerprint", "root", "component_id")
+    return found.join(groups, "fingerprint")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Per document its fingerprint and group: (``id_col``, fingerprint long, component_id).
@@ -187,22 +200,22 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     checkpoint_dir(docs.sparkSession)
     found = fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
-    distinct = found.groupBy("fingerprint").agg(F.min(id_col).alias("least"))
-    roots = connected_components(near_links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    groups = rooted.join(least, "root").select("fingerprint", "component_id")
-    return found.join(groups, "fingerprint").select(id_col, "fingerprint", "component_id")
+    return _grouped(found, id_col, max_bits).select(id_col, "fingerprint", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest id.
 
-    Of rows that share an id, one stays. Rows without an id are kept, since
-    nothing names the document that would stand for them.
+    If that id has several texts in the group, the one with the smallest hash
+    stays; of repeated rows, one. Rows without an id are kept, since nothing names
+    the document that would stand for them.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits)
-    firsts = groups.where(F.col(id_col) == F.col("component_id")).select(id_col)
-    named = docs.join(firsts, id_col, "left_semi").dropDuplicates([id_col])
+    checkpoint_dir(docs.sparkSession)
+    tag = F.xxhash64(text_col)
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), tag.alias("tag"), F.col(text_col).alias("text"))
+    found = texts.mapInArrow(_fingerprints(shingle_words), "id long, tag long, fingerprint long").checkpoint()
+    firsts = _grouped(found, "id", max_bits).where("id = component_id").groupBy("root").agg(
+        F.min(F.struct("id", "tag")).alias("first")).select(F.col("first.id").alias(id_col), F.col("first.tag").alias("_tag"))
+    named = docs.withColumn("_tag", tag).join(firsts, [id_col, "_tag"], "left_semi").dropDuplicates([id_col, "_tag"])
     return named.select(docs.columns).unionByName(docs.where(F.col(id_col).isNull()))

@@ -1,18 +1,20 @@
 """Named jobs over a folder of corpus tables, one function (spark, root) each.
 
-``root`` holds ``documents.parquet`` (doc_id, text, source), ``pages.parquet``
+``root`` holds ``documents.parquet`` (doc_id, text, lang, source), ``pages.parquet``
 (page_id, url, html) and ``benchmark.parquet`` (item_id, text). Every job reads
 whole tables and returns one row per document, page or finding.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_dir
-from . import (decontaminate, line_templates, mixing, quality_rules, secret_scan, shard_tree, simhash,
-               substring_dedup, suffix_dedup, warc)
+from . import (collocations, decontaminate, importance, line_templates, mixing, packing, quality_rules, secret_scan,
+               shard_tree, simhash, substring_dedup, suffix_dedup, warc)
 
 SHARDS = 16
 
@@ -91,3 +93,22 @@ def web_archive(spark: SparkSession, root: str) -> DataFrame:
     warc.write_warc(_table(spark, root, "pages"), folder)
     return warc.read_warc(spark, folder, payloads=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in training sequences of 4096 tokens, whole or in pieces.
+
+    The tokenizer is ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    return packing.pack(_table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How much every document reads like the benchmark texts, and the tenth drawn by that weight."""
+    out = importance.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return out.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def language_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 most cohesive phrases of two and three words in each language."""
+    return collocations.top_phrases(_table(spark, root, "documents"))

@@ -50,10 +50,11 @@ def chunks(batches: Iterator[pa.RecordBatch], text: str,
             first = last
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_bounds(data: np.ndarray, offsets: np.ndarray,
+                separator: np.ndarray = SEPARATOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and for each text the number of words before it."""
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = ~SEPARATOR[data]
+    inside[1:-1] = ~separator[data]
     begins = inside[1:] & ~inside[:-1]
     ends = inside[:-1] & ~inside[1:]
     # A word also ends where its text does.

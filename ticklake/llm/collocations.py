@@ -123,6 +123,22 @@ def _counted(texts: DataFrame, size: int, wanted=None) -> DataFrame:
     return texts.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
+def _frequent(texts: DataFrame, size: int, wanted, min_count: int) -> np.ndarray:
+    """Bitmap of the phrases of ``size`` words that occur often enough, counted by hash alone.
+
+    Most phrases are rare, and only their hashes are shuffled: a third of what their texts would take.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, data, offsets in chunks(batches, "text"):
+            words = _Words(part, data, offsets)
+            if len(words.starts) >= size:
+                found, n = np.unique(words.phrases(size)[words.within_piece(size) & wanted(words)], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["hash", "n"])
+
+    counts = texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    return hash_bits(counts.where(F.col("n") >= min_count), "hash", _BITS)
+
+
 def _score(a: str, left: str, right: str) -> str:
     """Exact: the products are 38-digit decimals."""
     wide = "CAST({} AS DECIMAL(38, 0))".format
@@ -142,11 +158,12 @@ def _scored_pairs(texts: DataFrame, words: DataFrame, min_count: int) -> DataFra
     """
     often = hash_bits(_phrase_hashes(words, 1), "hash", _BITS)
 
-    def wanted(chunk: _Words) -> np.ndarray:
+    def possible(chunk: _Words) -> np.ndarray:
         known = may_hold(often, chunk.phrases(1))
         return known[:-1] & known[1:]
 
-    pairs = _counted(texts, 2, wanted).where(F.col("n") >= min_count)
+    frequent = _frequent(texts, 2, possible, min_count)
+    pairs = _counted(texts, 2, lambda chunk: may_hold(frequent, chunk.phrases(2))).where(F.col("n") >= min_count)
     pairs = _with(_with(pairs, words, "split_part(phrase, ' ', 1)", "l"), words, "split_part(phrase, ' ', 2)", "r")
     return settled(pairs.withColumn("score", F.expr(_score("n", "l", "r"))).withColumn(
         "bound", F.expr(f"{SCALE} * n div l")), "pairs")

@@ -30,9 +30,10 @@ from ..sources.trades import parse_contract_lines, parse_spot_lines
 
 LEDGER_SCHEMA = (
     "asset_type string, data_type string, symbol string, freq string, period_start date, status string, "
-    "n_rows bigint, fetched_at timestamp"
+    "n_rows bigint, fetched_at timestamp, source string"
 )
-LEDGER_COLUMNS = ["asset_type", "data_type", "symbol", "freq", "period_start", "status", "n_rows", "fetched_at"]
+# source names the archive or the fetch that a unit was stored from.
+LEDGER_COLUMNS = ["asset_type", "data_type", "symbol", "freq", "period_start", "status", "n_rows", "fetched_at", "source"]
 UNIT_COLUMNS = LEDGER_COLUMNS[:5]
 REJECTED_LINES_SCHEMA = "archive string, line_no int, line string, reason string, date date, symbol string"
 
@@ -69,7 +70,8 @@ def read_ledger(spark: SparkSession, lake: LakeLayout) -> DataFrame:
     return read_or_empty(spark, lake.ledger, LEDGER_SCHEMA)
 
 
-def _note(units: DataFrame, lake: LakeLayout) -> None:
+def note(units: DataFrame, lake: LakeLayout) -> None:
+    """Add units to the ledger that every loader and stream of the lake reads."""
     sinks.append_new(units.select(*LEDGER_COLUMNS), lake.ledger, LEDGER_COLUMNS)
 
 
@@ -93,6 +95,7 @@ def kline_ledger(status: DataFrame) -> DataFrame:
     return latest.select(
         "asset_type", F.lit("klines").alias("data_type"), "symbol", "freq",
         F.col("unit_month").alias("period_start"), "status", F.col("n_bars").alias("n_rows"), "fetched_at", "fetch_id",
+        F.col("fetch_id").cast("string").alias("source"),
     )
 
 
@@ -128,7 +131,7 @@ def load_klines(spark: SparkSession, kline_pages: DataFrame, lake: LakeLayout) -
         sinks.write_klines(kept.join(todo, "fetch_id", "left_semi").select(*kline_ops.KLINE_COLUMNS),
                            lake.table("klines"))
         sinks.append_new(kline_ops.rejects(pages, typed), lake.rejects("klines"), ["fetch_id", "page_no", "pos"])
-        _note(units.filter(~F.col("action").eqNullSafe("skip")), lake)
+        note(units.filter(~F.col("action").eqNullSafe("skip")), lake)
     finally:
         typed.unpersist()
         pages.unpersist()
@@ -149,10 +152,16 @@ CONTRACT_TABLE_COLUMNS = ["symbol", "date", "line_no", "timestamp", "line_symbol
                           "event_time"]
 
 
-def _trade_schema(market: str) -> str:
+def trade_schema(market: str) -> str:
     return sinks.SPOT_TRADES_SCHEMA if market == "spot" else sinks.CONTRACT_TRADES_SCHEMA
 
 
+def held_trade_days(spark: SparkSession, market: str, lake: LakeLayout) -> DataFrame:
+    """(symbol, date) that the lake's ledger holds, whoever loaded it."""
+    return read_ledger(spark, lake).filter((F.col("data_type") == "trades") & (F.col("asset_type") == market)).select(
+        "symbol", F.col("period_start").alias("date"))
+
+
 def load_trades(spark: SparkSession, lines: DataFrame, market: str, lake: LakeLayout,
                 stored: DataFrame | None = None, wanted: DataFrame | None = None) -> DataFrame:
     """Load the first landed archive of each symbol-day that the lake's ledger does not hold.
@@ -166,8 +175,7 @@ def load_trades(spark: SparkSession, lines: DataFrame, market: str, lake: LakeLa
     chosen = trade_ops.first_archives(trade_ops.archives(lines))
     if wanted is not None:
         chosen = chosen.join(wanted.select("symbol", "date").distinct(), ["symbol", "date"], "left_semi")
-    held = read_ledger(spark, lake).filter((F.col("data_type") == "trades") & (F.col("asset_type") == market)).select(
-        "symbol", F.col("period_start").alias("date"))
+    held = held_trade_days(spark, market, lake)
     if stored is not None:
         held = held.unionByName(stored.select("symbol", "date"))
     marked = chosen.join(held.distinct().withColumn("_held", F.lit(True)), ["symbol", "date"], "left")
@@ -177,19 +185,19 @@ def load_trades(spark: SparkSession, lines: DataFrame, market: str, lake: LakeLa
     parse = parse_spot_lines if market == "spot" else parse_contract_lines
     rows = parse(lines.join(todo.select("archive"), "archive", "left_semi"))
     table = lake.table(f"{market}_trades")
-    sinks.write_trades(rows.filter(F.col("reason").isNull()), table, _trade_schema(market))
+    sinks.write_trades(rows.filter(F.col("reason").isNull()), table, trade_schema(market))
     sinks.write_trades(rows.filter(F.col("reason").isNotNull()), lake.rejects(f"{market}_trades"),
                        REJECTED_LINES_SCHEMA)
-    counts = sinks.read_trades(spark, table, _trade_schema(market)).groupBy("symbol", "date").agg(
+    counts = sinks.read_trades(spark, table, trade_schema(market)).groupBy("symbol", "date").agg(
         F.count(F.lit(1)).alias("n_rows"))
     report = settled(units.join(counts, ["symbol", "date"], "left").select(
         F.lit(market).alias("asset_type"), F.lit("trades").alias("data_type"), "symbol",
         F.lit(None).cast("string").alias("freq"), F.col("date").alias("period_start"),
         F.when(F.col("n_rows") > 0, F.lit("ok")).otherwise(F.lit("empty")).alias("status"),
         F.coalesce(F.col("n_rows"), F.lit(0)).alias("n_rows"),
-        F.col("landed_at").alias("fetched_at"), "action",
+        F.col("landed_at").alias("fetched_at"), F.col("archive").alias("source"), "action",
     ), f"{market}_report")
-    _note(report.filter(F.col("action") == "load"), lake)
+    note(report.filter(F.col("action") == "load"), lake)
     return report
 
 
@@ -202,7 +210,7 @@ def ingest_trades(spark: SparkSession, lines: DataFrame, inventory: DataFrame, m
     listed = stored_trade_days(inventory).filter(F.col("asset_type") == market)
     load_trades(spark, lines, market, lake, stored=listed)
     columns = SPOT_TABLE_COLUMNS if market == "spot" else CONTRACT_TABLE_COLUMNS
-    return sinks.read_trades(spark, lake.table(f"{market}_trades"), _trade_schema(market)).select(*columns)
+    return sinks.read_trades(spark, lake.table(f"{market}_trades"), trade_schema(market)).select(*columns)
 
 
 # ---------------------------------------------------------------- funding
@@ -228,7 +236,7 @@ def load_funding(spark: SparkSession, funding_exports: DataFrame, funding_rows:
     exports = funding_ops.latest_exports(links)
     counts = rows.groupBy("export_symbol").agg(F.count(F.lit(1)).alias("n_rows"))
     asked = links.groupBy(F.col("symbol").alias("export_symbol")).agg(F.max("requested_at").alias("_asked_at"))
-    done = exports.select("export_symbol", "requested_at", F.lit(True).alias("_done"))
+    done = exports.select("export_symbol", "requested_at", "workbook", F.lit(True).alias("_done"))
     n = F.coalesce(F.col("n_rows"), F.lit(0))
     units = settled(asked.join(done, "export_symbol", "left").join(counts, "export_symbol", "left").select(
         F.lit("contract").alias("asset_type"), F.lit("fundingrate").alias("data_type"),
@@ -236,6 +244,7 @@ def load_funding(spark: SparkSession, funding_exports: DataFrame, funding_rows:
         F.lit(None).cast("date").alias("period_start"),
         F.when(F.col("_done").isNull(), "failed").when(n > 0, "ok").otherwise("empty").alias("status"),
         n.alias("n_rows"), F.coalesce("requested_at", "_asked_at").alias("fetched_at"),
+        F.col("workbook").alias("source"),
     ), "funding_units")
     emptied = units.filter(F.col("status") == "empty").select(F.col("symbol").alias("export_symbol"))
     sinks.write_funding(rows, lake.table("funding_rates"), emptied)
@@ -244,7 +253,7 @@ def load_funding(spark: SparkSession, funding_exports: DataFrame, funding_rows:
                      lake.rejects("funding_rates"), ["workbook", "row_no"])
     sinks.append_new(links.filter(~F.col("ok")).select("export_id", "symbol", "requested_at", "error"),
                      lake.rejects("funding_exports"), ["export_id"])
-    _note(units, lake)
+    note(units, lake)
     return units
 
 

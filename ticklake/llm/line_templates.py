@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
+from .hash_filter import hash_bits, may_hold
 from .repeats import NO_ID, keyed
+from .text_arrays import mix
 
 DEPTH = 3
 MIN_TEXTS = 10
@@ -30,9 +32,8 @@ SIMILAR = 60
 _FIELD = re.compile(rb"(?<!\S)[^\s0-9]*[0-9]\S*")
 _WILD = b"<*>"
 
-# Table that tells tasks which leaves recur: 1 MB whatever the corpus holds. More leaves only make it less selective.
-_FILTER_BITS = 1 << 23
-_BITMAP = 32768
+# Lines whose tokens a task remembers having passed on.
+_SENT = 1 << 20
 
 
 def _hash(data: bytes) -> int:
@@ -65,15 +66,19 @@ def _members(bits: np.ndarray):
     """The lines of recurring leaves, with a hash per token after the leading ones.
 
     ``again`` lists the places whose token an earlier, differing line of the text has in the same leaf.
+    The hashes are null where the task has passed them on before and ``again`` is empty.
     """
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: set[tuple[int, int]] = set()
         for batch in batches:
             out = []
+            if len(sent) > _SENT:
+                sent.clear()
             for doc, tag, text in zip(*(batch.column(c).to_pylist() for c in ("id", "tag", "text"))):
                 bodies: dict[tuple[int, int], tuple[list[int], list[int]]] = {}
                 seen: dict[int, set[tuple[int, int]]] = {}
                 for k, leaf, tokens in _lines(text):
-                    slot = leaf & (_FILTER_BITS - 1)
+                    slot = leaf & (8 * len(bits) - 1)
                     if bits[slot >> 3] >> (slot & 7) & 1:
                         body = _hash(b" ".join(tokens))
                         if (leaf, body) not in bodies:
@@ -81,7 +86,10 @@ def _members(bits: np.ndarray):
                             held = seen.setdefault(leaf, set())
                             bodies[leaf, body] = rest, [p for p, t in enumerate(rest) if (p, t) in held]
                             held.update(enumerate(rest))
-                        out.append((doc, tag, k, leaf, body, *bodies[leaf, body]))
+                        rest, again = bodies[leaf, body]
+                        known = (leaf, body) in sent and not again
+                        sent.add((leaf, body))
+                        out.append((doc, tag, k, leaf, body, None if known else rest, again))
             columns = list(zip(*out)) or [[]] * 7
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(),
@@ -91,14 +99,44 @@ def _members(bits: np.ndarray):
     return members
 
 
-def _leaf_bits(leaves: DataFrame) -> np.ndarray:
-    slot = F.col("leaf").bitwiseAND(F.lit(_FILTER_BITS - 1)) + 1
-    bits = np.zeros(_FILTER_BITS // 8, np.uint8)
-    for r in leaves.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(
-            F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect():
-        low = (r.part - 1) * _BITMAP // 8
-        bits[low:low + _BITMAP // 8] = np.frombuffer(r.bits, np.uint8)
-    return bits
+def _places(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every token of the lines of a batch: its line's row, its place, the token, and a hash of leaf, place and token."""
+    tokens = part.column("tokens")
+    sizes = np.diff(tokens.offsets.to_numpy())
+    row = np.repeat(np.arange(part.num_rows), sizes)
+    place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    token = tokens.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    leaf = part.column("leaf").to_numpy()[row].view(np.uint64)
+    return row, place, token, mix(mix(leaf + place.astype(np.uint64)) + token.view(np.uint64))
+
+
+def _held_bits(lines: DataFrame, min_texts: int) -> np.ndarray:
+    """Bitmap of the tokens that enough texts may hold at their place: rare ones need no shuffle by leaf and token."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            row, _, _, spots = _places(part)
+            found, inverse = np.unique(spots, return_inverse=True)
+            texts = np.bincount(inverse, part.column("texts").to_numpy()[row], len(found)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(texts)], names=["spot", "texts"])
+
+    counts = lines.select("leaf", "texts", "tokens").mapInArrow(count, "spot long, texts long").groupBy("spot").agg(
+        F.sum("texts").alias("texts"))
+    return hash_bits(counts.where(F.col("texts") >= min_texts), "spot")
+
+
+def _often_held(bits: np.ndarray):
+    """Lines exploded to those of their tokens that ``bits`` may hold."""
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            row, place, token, spots = _places(part)
+            kept = may_hold(bits, spots)
+            sizes = np.diff(part.column("tokens").offsets.to_numpy())
+            line = part.select(["leaf", "body", "texts"]).take(pa.array(row[kept]))
+            yield pa.RecordBatch.from_arrays(
+                [*line.columns, pa.array(sizes[row[kept]].astype(np.int32)), pa.array(place[kept].astype(np.int32)),
+                 pa.array(token[kept])], names=["leaf", "body", "texts", "n", "place", "token"])
+
+    return tokens
 
 
 def _cores(members: DataFrame, lines: DataFrame, min_texts: int) -> DataFrame:
@@ -107,7 +145,8 @@ def _cores(members: DataFrame, lines: DataFrame, min_texts: int) -> DataFrame:
     ``places`` are the line's tokens that enough texts hold at their place, the most held first.
     ``core`` is the part that names its template: the most held word, and the most held of the others.
     """
-    at = lines.select("leaf", "body", "texts", F.size("tokens").alias("n"), F.posexplode("tokens").alias("place", "token"))
+    at = lines.mapInArrow(_often_held(_held_bits(lines, min_texts)),
+                          "leaf long, body long, texts long, n int, place int, token long")
     # A text that holds a token in several lines of the leaf counts once.
     again = members.where(F.size("again") > 0).dropDuplicates(["leaf", "body", "tag"]).select(
         "leaf", "tokens", F.explode("again").alias("place")).select(
@@ -125,8 +164,8 @@ def _cores(members: DataFrame, lines: DataFrame, min_texts: int) -> DataFrame:
 
 def _templates(members: DataFrame, min_texts: int) -> DataFrame:
     """(leaf, body): the lines that belong to a template held by at least ``min_texts`` different texts."""
-    lines = members.groupBy("leaf", "body", "tag").agg(F.first("tokens").alias("tokens")).groupBy("leaf", "body").agg(
-        F.count("*").alias("texts"), F.first("tokens").alias("tokens")).checkpoint()
+    lines = members.groupBy("leaf", "body", "tag").agg(F.first("tokens", True).alias("tokens")).groupBy("leaf", "body").agg(
+        F.count("*").alias("texts"), F.first("tokens", True).alias("tokens")).checkpoint()
     whole = lines.where(F.col("texts") >= min_texts).select("leaf", "body")
     cores = _cores(members, lines, min_texts).withColumn("key", F.xxhash64("core")).checkpoint()
     # Lines that enough texts hold settle their template; the texts of the others are told apart by tag.
@@ -171,7 +210,7 @@ def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = keyed(docs, id_col, text_col)
     recurring = (texts.mapInArrow(_leaves, "leaf long, tag int").distinct().groupBy("leaf").count()
                  .where(F.col("count") >= min_texts))
-    members = texts.mapInArrow(_members(_leaf_bits(recurring)), "id long, tag int, line int, leaf long, body long, "
+    members = texts.mapInArrow(_members(hash_bits(recurring, "leaf")), "id long, tag int, line int, leaf long, body long, "
                                "tokens array<long>, again array<int>").checkpoint()
     dropped = members.join(_templates(members, min_texts), ["leaf", "body"], "left_semi").groupBy("id", "tag").agg(
         F.collect_set("line").alias("lines"))

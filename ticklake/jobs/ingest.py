@@ -75,6 +75,19 @@ def note(units: DataFrame, lake: LakeLayout) -> None:
     sinks.append_new(units.select(*LEDGER_COLUMNS), lake.ledger, LEDGER_COLUMNS)
 
 
+def stored_rows(spark: SparkSession, lake: LakeLayout) -> DataFrame:
+    """(unit, n_rows): what the trades and klines tables hold now, counted from their files."""
+    no_freq = F.lit(None).cast("string").alias("freq")
+    counts = sinks.read_klines(spark, lake.table("klines")).select(
+        "asset_type", F.lit("klines").alias("data_type"), "symbol", "freq",
+        F.to_date(F.concat("month", F.lit("-01"))).alias("period_start"))
+    for market in ("spot", "contract"):
+        counts = counts.unionByName(sinks.read_trades(spark, lake.table(f"{market}_trades"), trade_schema(market)).select(
+            F.lit(market).alias("asset_type"), F.lit("trades").alias("data_type"), "symbol", no_freq,
+            F.col("date").alias("period_start")))
+    return counts.groupBy(*UNIT_COLUMNS).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 # ---------------------------------------------------------------- klines
 
 def kline_batch(kline_pages: DataFrame) -> KlineBatch:

@@ -1,11 +1,11 @@
-"""Inventory of units already stored in the lake, parsed from a file listing."""
+"""Inventory of units already stored in a lake, parsed from a listing of its files."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..constants import DEFAULT_LAKE_ROOT
+from ..constants import DEFAULT_LAKE_ROOT, FREQ_CODES
 
 _SEG = r"[^/._][^/]*"  # a path segment that is neither hidden nor temporary
 
@@ -53,3 +53,47 @@ def inventory(lake_files: DataFrame, root: str = DEFAULT_LAKE_ROOT) -> DataFrame
         (F.col("data_type") == "fundingrate") | F.col("period_start").isNotNull()
     )
     return parsed.filter(recognised)
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """(path, length, modified_at) of every Parquet file below ``root``; nothing is read but the listing.
+
+    Hidden files and those of unfinished writes are left out. Scans pass over empty files, so
+    these come from the names that Spark's driver lists for any scan, with a null modified_at.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option(
+        "pathGlobFilter", "*.parquet").load(root)
+    names = spark.createDataFrame([(name,) for name in files.inputFiles()], "name string").select(_decoded("name").alias("path"))
+    held = files.select("path", "length", F.col("modificationTime").alias("modified_at"))
+    # Listed names may write file:/// where scans write file:/.
+    names, held = (df.withColumn("_key", F.regexp_replace("path", "^file:/+", "/")) for df in (names, held))
+    return names.join(held.drop("path"), "_key", "left").select(
+        "path", F.coalesce("length", F.lit(0)).alias("length"), "modified_at")
+
+
+def _decoded(column: str) -> Column:
+    return F.url_decode(F.replace(column, F.lit("+"), F.lit("%2B")))
+
+
+def table_units(files: DataFrame) -> DataFrame:
+    """The units that files of the partitioned trades and klines tables belong to, one row a file.
+
+    Columns: asset_type, data_type, symbol, freq, period_start, length, modified_at. Files of
+    other tables, rejects and the ledger are ignored.
+    """
+    trades = r"/(spot|contract)_trades/date=([0-9-]{10})/symbol=([^/]+)/[^/]+$"
+    klines = r"/klines/asset_type=([^/]+)/interval_code=([^/]+)/month=([0-9-]{7})/symbol=([^/]+)/[^/]+$"
+    freqs = F.create_map(*[F.lit(x) for freq, code in FREQ_CODES.items() for x in (code, freq)])
+    path = F.when(~F.col("path").contains("/rejects/"), _decoded("path"))
+
+    def part(pattern: str, group: int):
+        return F.nullif(F.regexp_extract("_path", pattern, group), F.lit(""))
+
+    is_trades = F.col("_path").rlike(trades)
+    return files.withColumn("_path", path).filter(is_trades | F.col("_path").rlike(klines)).select(
+        F.coalesce(part(trades, 1), part(klines, 1)).alias("asset_type"),
+        F.when(is_trades, "trades").otherwise("klines").alias("data_type"),
+        F.coalesce(part(trades, 3), part(klines, 4)).alias("symbol"),
+        F.try_element_at(freqs, part(klines, 2)).alias("freq"),
+        F.coalesce(part(trades, 2), F.concat(part(klines, 3), F.lit("-01"))).cast("date").alias("period_start"),
+        "length", "modified_at")

@@ -28,6 +28,9 @@ KLINES_SCHEMA = (
 )
 FUNDING_SCHEMA = "timestamp timestamp, symbol string, fundingrate double, export_symbol string"
 
+# Lines of a symbol-day that one task writes.
+BLOCK_LINES = 1 << 20
+
 TRADE_PARTITIONS = ["date", "symbol"]
 KLINE_PARTITIONS = ["asset_type", "interval_code", "month", "symbol"]
 FUNDING_PARTITIONS = ["export_symbol"]
@@ -45,8 +48,9 @@ def write_trades(trades: DataFrame, path: str, schema: str = SPOT_TRADES_SCHEMA,
                  emptied: DataFrame | None = None) -> None:
     """Store trades, or rejected lines of archives, by (date, symbol), rows in line order.
 
-    Range partitioning keeps small symbol-days in one file each and splits a hot
-    symbol-day over several tasks instead of funnelling it into one.
+    Rows are dealt by symbol-day and block of lines: small symbol-days are in one file
+    each, and a hot one is split over several tasks. Unlike ranges, this needs no sample
+    of the rows, which would parse their lines a second time.
 
     ``emptied`` names symbol-days (date, symbol) that hold no rows any more. Each gets
     one row without a line number, which replaces its old content and which readers drop.
@@ -55,7 +59,7 @@ def write_trades(trades: DataFrame, path: str, schema: str = SPOT_TRADES_SCHEMA,
     trades = trades.select(*cols)
     if emptied is not None:
         trades = trades.unionByName(emptied.select("date", "symbol"), allowMissingColumns=True)
-    _replace_partitions(trades.repartitionByRange("date", "symbol", "line_no")
+    _replace_partitions(trades.repartition("date", "symbol", F.floor(F.col("line_no") / BLOCK_LINES))
                         .sortWithinPartitions("date", "symbol", "line_no"), path, TRADE_PARTITIONS)
 
 

@@ -113,26 +113,41 @@ def _bar_lines(spark, archive, at, millis):
 def test_bars_follow_a_trade_to_another_month(spark, scratch):
     """Made-up copies of one trade: the one that landed first arrives second and moves it to February.
 
-    The second batch also runs again after it had stopped between its two writes.
+    The second batch also runs again after it had stopped before it wrote any bar.
     """
     prepare(spark)
     later = _bar_lines(spark, "spot/XUSDT/XUSDT_2024-01-15.csv.gz", dt.datetime(2024, 3, 3), 1705312800000)
     first = _bar_lines(spark, "spot/XUSDT/XUSDT_2024-02-15.csv.gz", dt.datetime(2024, 3, 2), 1707991200000)
-    writes = []
+    landing, state, ckpt = (os.path.join(scratch, n) for n in ("landing", "state", "ckpt"))
 
-    def stop_after_winners(df, parts, path):
-        writes.append(path)
-        if len(writes) == 4:
-            raise InterruptedError("stopped before the bars were written")
-        replace(df, parts, path)
+    def run():
+        return stream_ohlcv_bars(spark, _stream(spark, later.schema, landing), state, ckpt)
 
-    replace = bar_stream._replace
-    handle = bar_stream._batch_handler(spark, scratch)
+    def stop(*_):
+        raise InterruptedError("stopped before the bars were written")
+
+    later.coalesce(1).write.mode("append").parquet(landing)
+    assert {b.start.month for b in run().collect()} == {1}
+    first.coalesce(1).write.mode("append").parquet(landing)
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(bar_stream, "_replace", stop_after_winners)
-        handle(later, 0)
-        with pytest.raises(InterruptedError):
-            handle(first, 1)
-    handle(first, 1)
-    bars = bar_stream._read(spark, f"{scratch}/bars", bar_stream.BARS_SCHEMA).filter("freq = '1m'").collect()
-    assert [b.start for b in bars] == [dt.datetime(2024, 2, 15, 10, 0)]
+        patch.setattr(bar_stream, "_replace", stop)
+        with pytest.raises(Exception, match="stopped before"):
+            run()
+    bars = {b.freq: b.start for b in run().collect()}
+    assert len(bars) == 12
+    assert bars["1m"] == dt.datetime(2024, 2, 15, 10, 0)
+    assert (bars["1w"], bars["1M"]) == (dt.datetime(2024, 2, 12), dt.datetime(2024, 2, 1))
+
+
+def test_a_batch_of_bars_reads_only_its_own_days(spark, scratch):
+    """Made-up trades on two days: only the partition of the listed one is read."""
+    prepare(spark)
+    path = os.path.join(scratch, "trades")
+    days = spark.sql("SELECT 'spot' AS market, 'XUSDT' AS symbol, explode(array(DATE'2024-01-01', DATE'2024-01-02')) AS day")
+    days.withColumn("trade_id", F.lit("1")).write.partitionBy(*bar_stream.DAY).parquet(path)
+    listed = days.filter("day = DATE'2024-01-02'")
+    listed.write.parquet(os.path.join(scratch, "listed"))
+    found = bar_stream._within(spark.read.parquet(path), spark.read.parquet(os.path.join(scratch, "listed")), bar_stream.DAY)
+    assert found.count() == 1
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruning" in plan.lower()

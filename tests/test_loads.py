@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+import pytest
+
+from ticklake.jobs import request
 from ticklake.jobs.ingest import LakeLayout, load_funding, load_landed, load_requested, read_ledger
 from ticklake.sources.tables import SCHEMAS
 
@@ -66,3 +69,27 @@ def test_failed_exports_get_a_ledger_row(spark, scratch):
         load_funding(spark, exports, spark.createDataFrame([], SCHEMAS["funding_rows"]), lake)
     assert [(r.symbol, r.status, r.n_rows) for r in read_ledger(spark, lake).collect()] == [("XUSDT", "failed", 0)]
     assert spark.read.parquet(lake.rejects("funding_exports")).count() == 1
+
+
+def test_load_from_symbols_and_dates(spark, scratch):
+    """A quote selects instruments, one of them listed too late; a bad request loads nothing."""
+    pages, spot, contract = _inputs(spark)
+    none = [spark.createDataFrame([], SCHEMAS[name]) for name in ("funding_exports", "funding_rows")]
+    listed = [("spot", "USDT", "XUSDT", "spot", dt.datetime(2023, 1, 1), dt.datetime(2030, 1, 1)),
+              ("spot", "USDT", "YUSDT", "spot", dt.datetime(2024, 1, 3), dt.datetime(2030, 1, 1)),
+              ("spot", "EUR", "XEUR", "spot", dt.datetime(2023, 1, 1), dt.datetime(2030, 1, 1))]
+    instruments = spark.createDataFrame(listed, "asset_type string, filter_quote string, id string, category string, "
+                                                "start_date timestamp, end_date timestamp")
+    lake = LakeLayout(scratch)
+
+    def load(kind, **options):
+        return request.load(spark, instruments, [pages, spot, contract, *none], lake, dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc),
+                            "spot", kind, **{"quote": "USDT", "start": "2024-01-01", "end": "2024-01-02"} | options)
+
+    for bad, said in (({"symbols": ["XUSDT", "xusdt"]}, "xusdt"), ({"quote": "usdt"}, "bad_quote"),
+                      ({"start": "2024-01-03"}, "bad_window"), ({"freq": "3m"}, "bad_freq")):
+        with pytest.raises(ValueError, match=said):
+            load("klines" if "freq" in bad else "trades", **bad)
+    assert read_ledger(spark, lake).count() == 0
+    assert [tuple(r) for r in load("trades").collect()] == [("spot", "trades", "XUSDT", 2, 1, 1, 1)]
+    assert [tuple(r) for r in load("klines", symbols=["XUSDT"], freq="5m").collect()] == [("spot", "klines", "XUSDT", 1, 1, 0, 2)]

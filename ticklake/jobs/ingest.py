@@ -317,21 +317,26 @@ def load_requested(spark: SparkSession, plan: DataFrame, kline_pages: DataFrame,
     ok, no_rows (it landed, but without a usable row) or missing (nothing has landed).
     """
     plan = settled(plan.select(*UNIT_COLUMNS, "request_id"), "load_plan")
-    reports = []
+    # Two markets and three data types at most; loaders that the plan does not name are not run.
+    kinds = {(r.data_type, r.asset_type) for r in plan.select("data_type", "asset_type").distinct().collect()}
+    reports = [plan.limit(0).select(*UNIT_COLUMNS, F.lit(None).cast("bigint").alias("n_rows"))]
     for market, lines in (("spot", spot_lines), ("contract", contract_lines)):
-        wanted = plan.filter((F.col("data_type") == "trades") & (F.col("asset_type") == market)).select(
-            "symbol", F.col("period_start").alias("date"))
-        reports.append(load_trades(spark, lines, market, lake, wanted=wanted).select(*UNIT_COLUMNS, "n_rows"))
-    months = plan.filter(F.col("data_type") == "klines").select(
-        "asset_type", "symbol", "freq", F.col("period_start").alias("unit_month"))
-    pages = kline_pages.join(months, kline_ops.UNIT, "left_semi")
-    reports.append(load_klines(spark, pages, lake).select(*UNIT_COLUMNS, "n_rows"))
-    asked = plan.filter(F.col("data_type") == "fundingrate").select("symbol").distinct()
-    funding = load_funding(spark, funding_exports.join(asked, "symbol", "left_semi"), funding_rows, lake).filter(
-        F.col("status") != "failed").select("symbol", "n_rows")
-    # A funding history belongs to its symbol, whichever market a request named.
-    reports.append(plan.filter(F.col("data_type") == "fundingrate").join(funding, "symbol").select(
-        *UNIT_COLUMNS, "n_rows"))
+        if ("trades", market) in kinds:
+            wanted = plan.filter((F.col("data_type") == "trades") & (F.col("asset_type") == market)).select(
+                "symbol", F.col("period_start").alias("date"))
+            reports.append(load_trades(spark, lines, market, lake, wanted=wanted).select(*UNIT_COLUMNS, "n_rows"))
+    if any(kind == "klines" for kind, _ in kinds):
+        months = plan.filter(F.col("data_type") == "klines").select(
+            "asset_type", "symbol", "freq", F.col("period_start").alias("unit_month"))
+        pages = kline_pages.join(months, kline_ops.UNIT, "left_semi")
+        reports.append(load_klines(spark, pages, lake).select(*UNIT_COLUMNS, "n_rows"))
+    if any(kind == "fundingrate" for kind, _ in kinds):
+        asked = plan.filter(F.col("data_type") == "fundingrate").select("symbol").distinct()
+        funding = load_funding(spark, funding_exports.join(asked, "symbol", "left_semi"), funding_rows, lake).filter(
+            F.col("status") != "failed").select("symbol", "n_rows")
+        # A funding history belongs to its symbol, whichever market a request named.
+        reports.append(plan.filter(F.col("data_type") == "fundingrate").join(funding, "symbol").select(
+            *UNIT_COLUMNS, "n_rows"))
     landed = reports[0]
     for report in reports[1:]:
         landed = landed.unionByName(report)

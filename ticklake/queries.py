@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from . import functions as fn
 from .jobs import ingest as jobs
+from .jobs import request
 from .operators import bars as bar_ops
 from .operators import catalog as cat
 from .operators import fetch as fetch_ops
@@ -232,14 +233,31 @@ def download_plan(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) ->
     return settled(lake_plans.download_plan(windows, _inventory(spark, root), as_of), "download_plan")
 
 
+def _landed(spark, root):
+    return [_t(spark, root, name) for name in (
+        "kline_pages", "spot_trade_lines", "contract_trade_lines", "funding_exports", "funding_rows")]
+
+
 def requested_load(spark: SparkSession, root: str) -> DataFrame:
     """Load exactly what the download requests plan from the landed data, and report each unit."""
-    landed = [_t(spark, root, name) for name in (
-        "kline_pages", "spot_trade_lines", "contract_trade_lines", "funding_exports", "funding_rows")]
-    return jobs.load_requested(spark, download_plan(spark, root), *landed,
+    return jobs.load_requested(spark, download_plan(spark, root), *_landed(spark, root),
                                jobs.LakeLayout(run_dir(spark, "requested_load")))
 
 
+def symbols_dates_load(spark: SparkSession, root: str, quote: str = "USDT", start: str = "2024-01-01", freq: str = "1d",
+                       as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Fill a lake with all data of one quote currency since a date, and report each instrument."""
+    lake = jobs.LakeLayout(run_dir(spark, "symbols_dates_load"))
+    instruments = settled(cat.instruments_by_quote(_entries(spark, root, as_of)), "instruments_by_quote")
+    out = None
+    for market, kind in (("spot", "trades"), ("contract", "trades"), ("spot", "klines"), ("contract", "klines"),
+                         ("contract", "fundingrate")):
+        report = request.load(spark, instruments, _landed(spark, root), lake, as_of, market, kind, quote=quote, start=start,
+                              freq=freq if kind == "klines" else None)
+        out = report if out is None else out.unionByName(report)
+    return out
+
+
 def repeated_lake_load(spark: SparkSession, root: str, runs: tuple[dt.datetime, ...] = LOAD_RUNS) -> DataFrame:
     """Load one lake in successive runs, each of which skips what the earlier ones stored."""
     lake = jobs.LakeLayout(run_dir(spark, "repeated_lake_load"))

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from ticklake.llm.decontaminate import align, drop_leaks, find_leaks
+from ticklake.llm.decontaminate import _SEEDS, _rare_seeds, _seeds, align, drop_leaks, find_leaks
 
 
 def _plain_alignment(a, b):
@@ -83,3 +83,31 @@ def test_short_items_are_found_where_they_stand_whole(spark):
     items = spark.createDataFrame([(1, "Who wrote the Iliad?"), (2, "Name the largest moon of Saturn.")], "item_id long, text string")
     found = {(r.doc_id, r.item_id, r.score, r.first_word, r.end_word) for r in find_leaks(docs, items).collect()}
     assert found == {(1, 1, 1.0, 2, 6), (4, 2, 1.0, 0, 6)}
+
+
+def test_items_with_a_common_opening_match_like_aligning_every_pair(spark):
+    """Made-up questions that all open alike: the opening pairs none of them, and no match is lost."""
+    pick = random.Random(9)
+    words = [f"w{k}" for k in range(300)]
+    opening = "read the passage below and answer the question about".split()
+    items = {k: opening + [pick.choice(words) for _ in range(20)] for k in range(20)}
+    docs = {}
+    for k in range(30):
+        held = list(items[k % 20])
+        if k % 3:
+            held[pick.randrange(9, 29)] = "edited"
+        docs[k] = [pick.choice(words) for _ in range(10)] + (opening if k % 5 == 0 else held) + [pick.choice(words)]
+    want = {(d, i) for d, text in docs.items() for i, item in items.items() if _plain_alignment(item, text) >= len(item)}
+    tables = [spark.createDataFrame([(k, " ".join(t)) for k, t in rows.items()], f"{name} long, text string")
+              for rows, name in ((docs, "doc_id"), (items, "item_id"))]
+    assert want == {(d, d % 20) for d in docs if d % 5}
+    assert {(r.doc_id, r.item_id) for r in find_leaks(*tables).collect()} == want
+    grams = tables[1].selectExpr("item_id AS id", "hash(text) AS tag", "text").mapInArrow(_seeds(None), _SEEDS)
+    assert _rare_seeds(grams).agg({"place": "min"}).first()[0] == len(opening) - 3
+
+
+def test_columns_of_any_name_come_through(spark):
+    text = " ".join(f"q{k}" for k in range(30))
+    docs = spark.createDataFrame([(1, text, 5, 6, 7), (2, "x", 5, 6, 7)], "doc_id long, text string, _id int, id int, tag int")
+    items = spark.createDataFrame([(9, text)], "item_id long, text string")
+    assert [tuple(r) for r in drop_leaks(docs, items).collect()] == [(2, "x", 5, 6, 7)]

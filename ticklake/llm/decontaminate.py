@@ -1,9 +1,10 @@
 """Benchmark decontamination: n-gram seeds find passages, Smith-Waterman alignment scores them.
 
-Short word n-grams of the test items are looked up in every document. Every pair
-of document and item that shares one is aligned, however many other documents
-hold it. The local alignment tolerates replaced, inserted and dropped words, so
-edited copies are found and chance phrases are not.
+Short word n-grams of the test items are looked up in every document. An item's
+seeds are the n-grams that few items hold, so a phrase that many items share pairs
+none of them by itself. Every pair of document and item that shares a seed is
+aligned, however many documents hold it. The local alignment tolerates replaced,
+inserted and dropped words, so edited copies are found and chance phrases are not.
 """
 
 from __future__ import annotations
@@ -15,20 +16,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import settled
+from .hash_filter import hash_bits, may_hold
 from .repeats import NO_ID, keyed, merged
 from .text_arrays import SpanHash, chunks, word_bounds
 
 SEED_WORDS = 4
+# An n-gram that this many items hold, or fewer, is a seed of each.
+RARE_ITEMS = 8
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 MIN_SCORE = 0.5
 MIN_MATCHES = 8
 
-# Bits of the table that tells tasks which n-grams may belong to an item: 1 MB, however many items there are.
-# More items make it less selective, never wrong.
-FILTER_BITS = 1 << 23
-_BITMAP = 32768
-
 # Words are runs of letters and digits; ASCII letters count in lower case.
 PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 _PLAIN = np.frombuffer(PLAIN, np.uint8)
@@ -46,8 +46,7 @@ def _seeds(bits: np.ndarray | None):
             grams = SpanHash(SpanHash(data)(starts, ends))(at, at + SEED_WORDS)
             keep = at + SEED_WORDS <= np.repeat(before[1:], np.diff(before))[:len(at)]
             if bits is not None:
-                slot = grams & np.uint64(FILTER_BITS - 1)
-                keep &= (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                keep &= may_hold(bits, grams)
             at = np.flatnonzero(keep)
             row = np.searchsorted(before, at, "right") - 1
             yield pa.RecordBatch.from_arrays(
@@ -61,15 +60,26 @@ def _seeds(bits: np.ndarray | None):
 _SEEDS = "gram long, id long, tag int, place long, n_words long"
 
 
-def _filter_bits(seeds: DataFrame) -> np.ndarray:
-    slot = F.col("gram").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
-    parts = seeds.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect()
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for r in parts:
-        low = (r.part - 1) * _BITMAP // 8
-        bits[low:low + _BITMAP // 8] = np.frombuffer(r.bits, np.uint8)
-    return bits
+def _rare_seeds(seeds: DataFrame) -> DataFrame:
+    """Seeds that at most ``RARE_ITEMS`` items hold.
+
+    An item with few of them, such as one of many copies, also keeps the rarer half of
+    its n-grams, ties included.
+    """
+    holders = seeds.groupBy("gram").agg(F.count_distinct("id", "tag").alias("holders"))
+    counted = seeds.join(holders, "gram")
+    middle = counted.groupBy("id", "tag").agg(F.median("holders").alias("middle"))
+    return counted.join(middle, ["id", "tag"]).where(F.col("holders") <= F.greatest(F.lit(RARE_ITEMS), "middle"))
+
+
+def _may_be_listed(bits: np.ndarray):
+    """Texts whose key may be in ``bits``: the others need not be shuffled."""
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = may_hold(bits, batch.column("key").to_numpy())
+            yield batch.select(["id", "tag", "text"]).filter(pa.array(keep))
+
+    return listed
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
@@ -123,16 +133,18 @@ def _score(min_score: float):
 def _leaks(docs: DataFrame, items: DataFrame, id_col: str, text_col: str, item_col: str, item_text_col: str,
            min_score: float) -> DataFrame:
     texts, tests = keyed(docs, id_col, text_col), keyed(items, item_col, item_text_col).distinct()
-    item_seeds = tests.mapInArrow(_seeds(None), _SEEDS)
-    hits = texts.mapInArrow(_seeds(_filter_bits(item_seeds)), _SEEDS)
-    own = item_seeds.select("gram", F.col("id").alias("item"), F.col("tag").alias("item_tag"),
-                            F.col("place").alias("item_place"))
-    pairs = hits.select("gram", "id", "tag", "place").join(own, "gram").groupBy("id", "tag", "item", "item_tag").agg(
-        F.collect_set(F.col("place") - F.col("item_place")).alias("begins"))
+    own = settled(_rare_seeds(tests.mapInArrow(_seeds(None), _SEEDS)).select(
+        "gram", F.col("id").alias("item"), F.col("tag").alias("item_tag"), F.col("place").alias("item_place")), "item_seeds")
+    hits = texts.mapInArrow(_seeds(hash_bits(own, "gram")), _SEEDS)
+    pairs = settled(hits.select("gram", "id", "tag", "place").join(own, "gram").groupBy("id", "tag", "item", "item_tag").agg(
+        F.collect_set(F.col("place") - F.col("item_place")).alias("begins")), "item_pairs")
     named = pairs.join(tests.select(F.col("id").alias("item"), F.col("tag").alias("item_tag"), "text"),
                        ["item", "item_tag"])
     found = named.groupBy("id", "tag").agg(F.collect_list(F.struct("item", "text", "begins")).alias("found"))
-    return texts.dropDuplicates(["id", "tag"]).join(found, ["id", "tag"]).mapInArrow(
+    key = F.xxhash64("id", "tag").alias("key")
+    paired = texts.select("id", "tag", "text", key).mapInArrow(
+        _may_be_listed(hash_bits(pairs.select(key), "key")), "id long, tag int, text string")
+    return paired.dropDuplicates(["id", "tag"]).join(found, ["id", "tag"]).mapInArrow(
         _score(min_score), "id long, tag int, item long, score double, first_word long, end_word long")
 
 
@@ -155,8 +167,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
 def drop_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text", min_score: float = MIN_SCORE) -> DataFrame:
-    """``docs`` without those that hold a test item."""
-    found = _leaks(docs, items, id_col, text_col, item_col, item_text_col, min_score).select(
-        F.col("id").alias("_id"), F.col("tag").alias("_tag")).distinct()
-    same = (F.coalesce(docs[id_col].cast("long"), F.lit(NO_ID)) == F.col("_id")) & (F.hash(docs[text_col]) == F.col("_tag"))
-    return docs.join(found, same, "left_anti")
+    """``docs`` without those that hold a test item (see :func:`find_leaks`), with all their columns."""
+    found = settled(_leaks(docs, items, id_col, text_col, item_col, item_text_col, min_score).select(
+        "id", "tag").distinct(), "leaking_documents")
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"),
+                       F.hash(text_col).alias("tag"))
+    return rows.join(found, ["id", "tag"], "left_anti").select("row.*")

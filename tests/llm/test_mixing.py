@@ -47,3 +47,8 @@ def test_odd_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(None, None, None), (1, "a", ""), (1, "a", "")], "doc_id long, source string, text string")
     assert len({(r.doc_id, r.source) for r in mix(docs).collect()}) == 2
     assert mix(docs.limit(0)).count() == 0
+
+
+def test_columns_of_any_name_come_through_mixing(spark):
+    docs = spark.createDataFrame([(1, "a b", "s", 5, 6)], "doc_id long, text string, source string, _block int, block int")
+    assert [tuple(r)[:5] for r in mix(docs).collect()] == [(1, "a b", "s", 5, 6)]

@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from ticklake.llm.shard_tree import Shard, even_tree, place, shard_of
+from ticklake.llm.shard_tree import Shard, even_tree, place, shard_of, with_slots
 
 
 def _placed(spark, tree, n=20000):
@@ -45,3 +45,10 @@ def test_slots_have_no_gaps_and_odd_rows_have_places(spark):
     assert len(found) == len(rows) and all(r.grown_shard in (r.shard, 4) for r in found)
     assert [(r.size, r.text_crc32) for r in found if r.doc_id is None] == [(1, 0)]
     assert place(docs.limit(0), even_tree(4)).count() == 0
+
+
+def test_columns_of_any_name_come_through_numbering(spark):
+    rows = spark.createDataFrame([(k, 0, 5, 6, 7) for k in range(3)], "doc_id long, shard int, _block int, _before int, block int")
+    got = with_slots(rows, "shard", "doc_id")
+    assert got.columns == [*rows.columns, "slot"]
+    assert sorted(r.slot for r in got.collect()) == [0, 1, 2] and {tuple(r)[2:5] for r in got.collect()} == {(5, 6, 7)}

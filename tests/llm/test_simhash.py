@@ -88,3 +88,8 @@ def test_each_group_keeps_a_document_when_texts_share_an_id(spark):
     rows = [(4, "a b c d e"), (4, "one two three four five"), (4, "x y z"), (1, "x y z"), (4, "a b c d e"), (7, "a b c d e")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(tuple(r) for r in keep_one_per_group(docs).collect()) == [(1, "x y z"), *sorted(rows[:2])]
+
+
+def test_columns_of_any_name_come_through_deduplication(spark):
+    docs = spark.createDataFrame([(1, "a b c d e", 5, 6), (2, "a b c d e", 5, 6)], "doc_id long, text string, _tag int, tag int")
+    assert [tuple(r) for r in keep_one_per_group(docs).collect()] == [(1, "a b c d e", 5, 6)]

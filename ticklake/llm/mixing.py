@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from ..session import checkpoint_dir, settled
 
 MAX_REPEATS = 2.0
 
@@ -107,9 +107,9 @@ def mix(docs: DataFrame, source_col: str = "source", id_col: str = "doc_id", tex
     or blank text counts as one token; rows with equal or null ids share a block.
     Columns of ``docs`` named epoch or progress are replaced.
     """
-    plan = mixture(docs, source_col, id_col, text_col, entropy, max_repeats, budget_tokens).select(
-        F.col("source").alias("_source"), F.col("block").alias("_block"), F.col("epoch").alias("_epoch"),
-        F.col("progress").alias("_progress"))
-    used = docs.join(plan, F.col(source_col).eqNullSafe(F.col("_source")) & (_block(id_col) == F.col("_block")))
-    kept = [c for c in docs.columns if c not in ("epoch", "progress")]
-    return used.select(*kept, F.col("_epoch").alias("epoch"), F.col("_progress").alias("progress"))
+    # Written first: Spark then knows how small the schedule is, and need not shuffle the documents to it.
+    plan = settled(mixture(docs, source_col, id_col, text_col, entropy, max_repeats, budget_tokens), "mixture")
+    rows = docs.select(F.struct(*[c for c in docs.columns if c not in ("epoch", "progress")]).alias("row"),
+                       F.col(source_col).alias("own_source"), _block(id_col).alias("own_block"))
+    used = rows.join(plan, F.col("own_source").eqNullSafe(F.col("source")) & (F.col("own_block") == F.col("block")))
+    return used.select("row.*", "epoch", "progress")

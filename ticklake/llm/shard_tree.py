@@ -75,15 +75,15 @@ def with_slots(rows: DataFrame, shard_col: str, key_col: str, slot_col: str = "s
     the blocks before, a table of at most shards times ``SLOT_BLOCKS`` rows.
     Rows with equal keys are numbered in any order.
     """
-    block = F.pmod(F.xxhash64(F.lit("slot"), F.col(key_col)), F.lit(SLOT_BLOCKS))
-    rows = rows.withColumn("_block", block)
-    sizes = rows.groupBy(shard_col, "_block").agg(F.count("*").alias("_n"))
-    before = Window.partitionBy(shard_col).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(shard_col, "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    within = F.row_number().over(Window.partitionBy(shard_col, "_block").orderBy(key_col))
-    columns = [c for c in rows.columns if c not in ("_block", slot_col)]
-    return (rows.withColumn("_within", within).join(F.broadcast(offsets), [shard_col, "_block"])
-            .select(*columns, (F.col("_before") + F.col("_within") - 1).alias(slot_col)))
+    columns = [c for c in rows.columns if c != slot_col]
+    rows = rows.select(F.struct(*columns).alias("row"), F.col(shard_col).alias("shard"), F.col(key_col).alias("key"),
+                       F.pmod(F.xxhash64(F.lit("slot"), F.col(key_col)), F.lit(SLOT_BLOCKS)).alias("block"))
+    sizes = rows.groupBy("shard", "block").agg(F.count("*").alias("n"))
+    before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("shard", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("shard", "block").orderBy("key"))
+    return (rows.withColumn("within", within).join(F.broadcast(offsets), ["shard", "block"])
+            .select("row.*", (F.col("before") + F.col("within") - 1).alias(slot_col)))
 
 
 def place(docs: DataFrame, shards: list[Shard], grown: list[Shard] | None = None, id_col: str = "doc_id",

@@ -216,6 +216,7 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = docs.select(F.col(id_col).cast("long").alias("id"), tag.alias("tag"), F.col(text_col).alias("text"))
     found = texts.mapInArrow(_fingerprints(shingle_words), "id long, tag long, fingerprint long").checkpoint()
     firsts = _grouped(found, "id", max_bits).where("id = component_id").groupBy("root").agg(
-        F.min(F.struct("id", "tag")).alias("first")).select(F.col("first.id").alias(id_col), F.col("first.tag").alias("_tag"))
-    named = docs.withColumn("_tag", tag).join(firsts, [id_col, "_tag"], "left_semi").dropDuplicates([id_col, "_tag"])
-    return named.select(docs.columns).unionByName(docs.where(F.col(id_col).isNull()))
+        F.min(F.struct("id", "tag")).alias("first")).select("first.*")
+    named = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), tag.alias("tag"))
+    kept = named.join(firsts, ["id", "tag"], "left_semi").dropDuplicates(["id", "tag"]).select("row.*")
+    return kept.unionByName(docs.where(F.col(id_col).isNull()))

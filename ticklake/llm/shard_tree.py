@@ -28,7 +28,11 @@ class Shard:
 
 
 def even_tree(shards: int, per_rack: int = 2, racks_per_region: int = 2) -> list[Shard]:
-    """Shards 0 to ``shards`` - 1 of equal weight, filling one rack and region after the other."""
+    """Shards 0 to ``shards`` - 1 of equal weight, filling one rack and region after the other.
+
+    A new shard that opens a region takes rows only into itself. One that joins a rack or
+    region raises its weight, so some of the rows that move go to the shards already there.
+    """
     return [Shard(f"region{k // (per_rack * racks_per_region)}", f"rack{k // per_rack}", k) for k in range(shards)]
 
 

@@ -29,7 +29,7 @@ def test_trades_without_a_possible_time_stay_valid_but_build_nothing(spark):
     spot, contract = _trades(spark)
     assert [r.event_time is None for r in spot.orderBy("line_no").collect()] == [False, False, False, True]
     assert spot.where("reason is not null").count() == contract.where("reason is not null").count() == 0
-    found = bars.volume_by_day(bars.trades_for_bars(spot, contract, notionals=True)).collect()
+    found = bars.volume_by_day(bars.trades_for_bars(spot, contract, ("base", "quote"))).collect()
     assert sorted(tuple(r) for r in found) == [("contract", "XUSD", dt.date(2024, 1, 2), 1, 5.0, 10.0, 2.0),
                                                ("spot", "XUSDT", dt.date(2024, 1, 2), 2, 4.0, 10.0, 2.5)]
 

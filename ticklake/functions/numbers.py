@@ -37,3 +37,17 @@ def exact_decimal(text: Column, precision: int = 38, scale: int = 18) -> Column:
 def int64(text: Column) -> Column:
     """64-bit integer value of integer text, or null (also on overflow)."""
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
+
+
+def exact_notional(amount: Column, factor: Column | None = None) -> Column:
+    """``amount``, or its product with ``factor``, of valid decimal texts, rounded half up to 8 decimals.
+
+    Products are exact for prices of up to 11 decimals and volumes of up to 8; where one
+    is too large for that, the product of doubles counts. Beyond 20 digits before the
+    point there is no value.
+    """
+    kind = "decimal(28,8)"
+    if factor is None:
+        return amount.try_cast(kind)
+    product = F.round(amount.try_cast("decimal(19,11)") * factor.try_cast("decimal(18,8)"), 8)
+    return F.coalesce(product.try_cast(kind), (amount.try_cast("double") * factor.try_cast("double")).try_cast(kind))

@@ -21,6 +21,7 @@ from .operators import catalog as cat
 from .operators import fetch as fetch_ops
 from .operators import funding as funding_ops
 from .operators import klines as kline_ops
+from .operators import research
 from .operators import trades as trade_ops
 from .plans import lake as lake_plans
 from .plans import requests as req
@@ -526,7 +527,7 @@ def funding_latest_rates(spark: SparkSession, root: str) -> DataFrame:
 
 def trade_volume_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Trade count, volume, notional and average price per market, symbol and UTC day."""
-    return bar_ops.volume_by_day(bar_ops.trades_for_bars(_spot(spark, root), _contract(spark, root), notionals=True))
+    return bar_ops.volume_by_day(bar_ops.trades_for_bars(_spot(spark, root), _contract(spark, root), ("base", "quote")))
 
 
 def price_outliers(spark: SparkSession, root: str) -> DataFrame:
@@ -534,6 +535,28 @@ def price_outliers(spark: SparkSession, root: str) -> DataFrame:
     return bar_ops.price_outliers(bar_ops.trades_for_bars(_spot(spark, root), _contract(spark, root)))
 
 
+def notional_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Each instrument's trades in 1,000 bars of equal traded value, so that busy hours get more bars."""
+    return research.notional_bars(bar_ops.trades_for_bars(_spot(spark, root), _contract(spark, root), ("notional",)))
+
+
+def asset_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Assets ranked by their daily turnover over all pairs and both markets, in one currency."""
+    return research.asset_turnover(settled(trade_volume_by_day(spark, root), "daily_volumes"),
+                                   cat.instrument_catalog(_entries(spark, root)))
+
+
+def hourly_features(spark: SparkSession, root: str) -> DataFrame:
+    """Returns, volatility, buying share and funding rate known at each hour's end, with the next return."""
+    return research.hourly_features(bar_ops.trades_for_bars(_spot(spark, root), _contract(spark, root), ("side",)),
+                                    _funding_rows(spark, root))
+
+
+def crossover_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Return and largest drawdown of moving-average crossovers on every traded instrument."""
+    return research.crossover_backtest(bar_ops.trades_for_bars(_spot(spark, root), _contract(spark, root)))
+
+
 def return_correlations(spark: SparkSession, root: str) -> DataFrame:
     """How the daily returns of every two traded instruments move together."""
     return bar_ops.return_correlations(bar_ops.trades_for_bars(_spot(spark, root), _contract(spark, root)))

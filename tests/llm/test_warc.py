@@ -38,3 +38,12 @@ def test_files_depend_on_the_table_alone(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     write_warc(spark.createDataFrame([], "page_id long, url string, html string"), f"{tmp_path}/none")
     assert read_warc(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_far_off_and_missing_ids_leave_the_writing_spread(spark, tmp_path):
+    rows = [(k if k % 4 else None, f"u{k}", "x" * (50 + k % 7)) for k in range(2000)] + [(1 << 60, "far", "x")]
+    write_warc(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{tmp_path}/far")
+    sizes = [r.records for r in spark.read.parquet(f"{tmp_path}/far/manifest").collect()]
+    assert sum(sizes) == len(rows) and max(sizes) < len(rows) / 10
+    assert sorted((r.page_id or 0, r.url) for r in read_warc(spark, f"{tmp_path}/far").collect()) == sorted(
+        (i or 0, u) for i, u, _ in rows)

@@ -1,7 +1,8 @@
 """Web archives: a deterministic, sharded WARC writer and its reader.
 
-Pages are dealt into ranges of page ids of about equal size and sorted, so the
-same table always gives the same files. A task writes each file under a
+Pages are dealt into ranges of page ids of about equal size, cut at quantiles of
+the ids, and sorted, so the same table always gives the same files. A task writes
+one range, each file under a
 temporary name and renames it when complete; the manifest, written last, names
 the files that count. Files of lost or repeated tasks are in no manifest.
 Folders may be on any store that pyarrow opens by its address.
@@ -18,7 +19,8 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FILE_BYTES = 64 << 20
@@ -26,10 +28,10 @@ REVISIT_BYTES = 1000
 DATE = "2024-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-# Cells of the page id range whose sizes decide where ranges are cut.
-_CELLS = 4096
 _RANGE_BYTES = 4 * FILE_BYTES
-_LEAST_RANGES = 32
+_LEAST_RANGES, _MOST_RANGES = 32, 8192
+# About how many page ids, chosen by hash, decide where ranges are cut.
+_SAMPLED_IDS = 1 << 18
 
 
 def _record(page: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
@@ -94,18 +96,24 @@ def _write(folder: str, file_bytes: int):
     return write
 
 
-def _ranges(sized: DataFrame, range_bytes: int) -> tuple[int, int, DataFrame]:
-    """Lowest id, cell width, and (cell, range) with about equal bytes in each range."""
-    low, high, total = sized.agg(F.min("page_id"), F.max("page_id"), F.sum("n")).first()
-    low, width = low or 0, max(1, -(-((high or 0) - (low or 0) + 1) // _CELLS))
-    target = max(1, min(range_bytes, (total or 0) // _LEAST_RANGES))
-    cells = sized.groupBy(_cell(low, width)).agg(F.sum("n").alias("n"))
-    before = F.coalesce(F.sum("n").over(Window.orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return low, width, cells.select("cell", F.floor(before / target).cast("int").alias("range"))
+def _with_range(rows: DataFrame, cuts: list[float], loose: int) -> DataFrame:
+    """Number the range of each page; those without an id go to ``loose`` further ranges by their content."""
+    edges = [float("-inf"), *(cuts or [0.0]), float("inf")]
+    found = Bucketizer(splits=edges, inputCol="page_id", outputCol="range", handleInvalid="keep").transform(rows)
+    spread = F.lit(len(edges) - 1) + F.pmod(F.xxhash64("digest", "url"), F.lit(loose))
+    return found.withColumn("range", F.when(F.col("page_id").isNull(), spread).otherwise(F.col("range")).cast("int"))
 
 
-def _cell(low: int, width: int):
-    return F.coalesce(F.floor((F.col("page_id") - F.lit(low)) / F.lit(width)), F.lit(0)).cast("int").alias("cell")
+def _cuts(sized: DataFrame, range_bytes: int) -> tuple[list[float], int]:
+    """Page ids that cut the table into ranges of about equal bytes, and the number of ranges for pages without an id."""
+    absent = F.col("page_id").isNull()
+    rows, total, loose = sized.agg(F.count("*"), F.sum("n"), F.sum(F.when(absent, F.col("n")))).first()
+    target = max(1, min(range_bytes, (total or 0) // _LEAST_RANGES), (total or 0) // _MOST_RANGES)
+    ranges = -(-((total or 0) - (loose or 0)) // target)
+    sample = sized.where(~absent & (F.pmod(F.xxhash64("page_id"), F.lit(max(1, rows // _SAMPLED_IDS))) == 0))
+    shares = [k / ranges for k in range(1, ranges)]
+    found = sample.agg(F.percentile("page_id", shares, F.col("n") + 1)).first()[0] if shares else None
+    return sorted(set(found or [])), max(1, -(-(loose or 0) // target))
 
 
 def write_warc(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:
@@ -119,13 +127,13 @@ def write_warc(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> N
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
     slim = pages.select(F.col("page_id").cast("long"), F.sha1(payload).alias("digest"), F.octet_length(payload).alias("n"))
-    low, width, ranges = _ranges(slim, _RANGE_BYTES)
+    cuts, loose = _cuts(slim, _RANGE_BYTES)
     large = slim.where(F.col("n") >= REVISIT_BYTES)
     last = large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("copies")).where("copies > 1")
     revisits = large.join(last, "digest").where("page_id < refers_to").select(
         "page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("payload"), "digest", "refers_to")
     both = rows.withColumn("refers_to", F.lit(None).cast("long")).unionByName(revisits)
-    dealt = (both.withColumn("cell", _cell(low, width)).join(F.broadcast(ranges), "cell").repartition("range")
+    dealt = (_with_range(both, cuts, loose).repartitionById(max(1, len(cuts)) + 1 + loose, "range")
              .sortWithinPartitions("range", "page_id", F.col("payload").isNotNull(), "digest", "url"))
     (dealt.select("range", "page_id", "digest", "url", "payload", "refers_to")
      .mapInArrow(_write(f"{folder}/files", file_bytes), "file string, records long, bytes long")

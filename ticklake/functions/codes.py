@@ -19,10 +19,6 @@ def freq_code(freq: Column) -> Column:
     return F.try_element_at(_literal_map(FREQ_CODES), freq)
 
 
-def freq_from_code(code: Column) -> Column:
-    return F.try_element_at(_literal_map({v: k for k, v in FREQ_CODES.items()}), code)
-
-
 def fixed_width_us(freq: Column) -> Column:
     """Width in microseconds of a fixed-width frequency; null for 1w, 1M and unknown text."""
     return F.try_element_at(_literal_map(FIXED_WIDTH_US), freq)

@@ -52,7 +52,9 @@ def trade_archive_url(market: Column, symbol: Column, day: Column, base: str = D
 
 
 def _param(name: str, value: Column) -> Column:
-    return F.when(value.isNotNull(), F.concat(F.lit(name + "="), F.url_encode(value.cast("string"))))
+    # Spark writes a space as "+", which only form data reads as one.
+    text = F.replace(F.url_encode(value.cast("string")), F.lit("+"), F.lit("%20"))
+    return F.when(value.isNotNull(), F.concat(F.lit(name + "="), text))
 
 
 def kline_request_url(category: Column, symbol: Column, interval: Column, start_ms: Column,

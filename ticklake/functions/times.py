@@ -100,15 +100,6 @@ def millis_to_ts(ms: Column) -> Column:
     return F.when(ms.between(-MAX_EPOCH_S * 1000, MAX_EPOCH_S * 1000), F.timestamp_millis(ms))
 
 
-def month_start(day_or_ts: Column) -> Column:
-    """First instant of the UTC month."""
-    return F.date_trunc("month", day_or_ts.cast("timestamp"))
-
-
-def next_month_start(day_or_ts: Column) -> Column:
-    return F.add_months(F.trunc(day_or_ts.cast("date"), "month"), 1).cast("timestamp")
-
-
 def lit_ts(value: dt.datetime) -> Column:
     """A timestamp literal for a datetime (naive values are UTC), independent of any zone."""
     if value.tzinfo is None:

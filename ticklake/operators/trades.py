@@ -42,12 +42,6 @@ def rows_of(parsed: DataFrame, chosen: DataFrame) -> DataFrame:
     return parsed.join(chosen.select("archive"), "archive", "left_semi")
 
 
-def skip_stored(chosen: DataFrame, stored_days: DataFrame, market: str) -> DataFrame:
-    """Drop chosen symbol-days the lake already holds as non-empty files of this market."""
-    stored = stored_days.filter(F.col("asset_type") == market).select("symbol", "date")
-    return chosen.join(stored, ["symbol", "date"], "left_anti")
-
-
 def rejects(spot: DataFrame, contract: DataFrame) -> DataFrame:
     """Bad lines of both markets with archive, line number, raw text and reason."""
     cols = ["market", "archive", "line_no", "line", "reason"]

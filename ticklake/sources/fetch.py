@@ -10,11 +10,8 @@ manifest built from the status rows.
 from __future__ import annotations
 
 import datetime as dt
-import gzip
-import os
 import sys
 import urllib.error
-import urllib.parse
 import urllib.request
 from dataclasses import dataclass
 
@@ -51,33 +48,6 @@ class HttpTransport:
             return Response(None, None, str(exc))
 
 
-class MirrorTransport:
-    """Answers from a directory mirror laid out as ``<root>/<host>/<path>``.
-
-    A path may be a file or a folder of gzip parts, which are concatenated in
-    name order (concatenated gzip members form one gzip stream). Anything
-    missing is a 404.
-    """
-
-    def __init__(self, root: str):
-        self.root = root
-
-    def __call__(self, url: str) -> Response:
-        parts = urllib.parse.urlsplit(url)
-        local = os.path.join(self.root, parts.netloc, parts.path.lstrip("/"))
-        if os.path.isfile(local):
-            with open(local, "rb") as fh:
-                return Response(200, fh.read())
-        if os.path.isdir(local):
-            names = sorted(n for n in os.listdir(local) if n.endswith(".gz"))
-            body = b""
-            for name in names:
-                with open(os.path.join(local, name), "rb") as fh:
-                    body += fh.read()
-            return Response(200, body) if names else Response(404, None, "empty mirror folder")
-        return Response(404, None, "not in mirror")
-
-
 def fetch_urls(manifest: DataFrame, transport, n_tasks: int) -> DataFrame:
     """One row per manifest URL: when it was asked, status, size, error and payload.
 
@@ -113,8 +83,3 @@ def land_fetches(manifest: DataFrame, transport, landing: str, n_tasks: int) ->
     status = landed.select(
         F.monotonically_increasing_id().alias("attempt_id"), "url", "requested_at", "http_status", "n_bytes", "error")
     return classify(status).select("url", "data_type", "requested_at", "http_status", "outcome", "n_bytes", "error")
-
-
-def gunzip_lines(body: bytes) -> list[str]:
-    """Text lines of a gzip payload, as a trade archive holds them."""
-    return gzip.decompress(body).decode("utf-8").split("\n")

@@ -2,6 +2,8 @@
 
 import random
 
+from ticklake.llm import line_templates
+from ticklake.llm.hash_filter import hash_bits
 from ticklake.llm.line_templates import drop_template_lines
 
 
@@ -57,3 +59,14 @@ def test_one_text_counts_once_however_many_lines_it_holds(spark):
     long = "\n".join(f"Then the old king went to the town of {'x' * k}" for k in range(1, 30))
     texts = [long, *(f"Then the old {' '.join(c * k for c in 'abcdefg')}" for k in range(1, 15))]
     assert _kept(spark, texts) == dict(enumerate(texts))
+
+
+def test_lines_without_a_core_are_not_repeated_for_every_token(spark):
+    places = "transform(sequence({}, {}), k -> struct(-20L AS rank, k AS place, {} * 100L + k AS token))"
+    lines = spark.range(50).selectExpr("7L AS leaf", "id AS body", f"{places.format(0, 29, 'id')} AS places")
+    core = spark.range(1).selectExpr("7L AS leaf", f"{places.format(3, 5, 12)} AS core")
+    assert [tuple(r) for r in line_templates._holding_cores(lines, core).collect()] == [(7, 12)]
+    near = lines.selectExpr("leaf", "body", "places", "transform(places, x -> xxhash64(leaf, x)) AS spots").mapInArrow(
+        line_templates._near_cores(hash_bits(core.selectExpr("xxhash64(leaf, array_max(core)) AS spot"), "spot")),
+        "leaf long, body long, places array<struct<rank: long, place: int, token: long>>, spot long")
+    assert near.count() < 5

@@ -15,6 +15,7 @@ from ticklake.plans import requests as req
 from ticklake.plans import units
 from ticklake.session import prepare
 from ticklake.sources.klines import parse_pages, scan_bars
+from ticklake.sources.trades import parse_contract_lines
 
 UTC = dt.timezone.utc
 AS_OF = dt.datetime(2024, 3, 14, 12, tzinfo=UTC)
@@ -198,3 +199,17 @@ def test_quote_check():
     with pytest.raises(ValueError):
         cat.check_quote("spot", "USD")
     cat.check_quote("contract", "USD")
+
+
+def test_trade_lines_are_parsed_once_however_they_are_filtered(spark):
+    """Parsing repeated in every filter took most of a load's time. The lines are made up for the test."""
+    archive, landed = "trading/BTCUSD/BTCUSD2024-01-01.csv.gz", dt.datetime(2024, 1, 2)
+    times = ["1704067200.1234567", "1704067200.", "1704067200", "1.7040672e9", "99999999999999", "999999999999.5", "1,2"]
+    rows = [(archive, landed, k, f"{t},BTCUSD,Buy,1,2,x,id{k},1,1,1") for k, t in enumerate(times, start=2)]
+    parsed = parse_contract_lines(spark.createDataFrame(rows, "archive string, landed_at timestamp, line_no int, line string"))
+    valid = parsed.filter("reason IS NULL").selectExpr("line_no", "unix_micros(event_time) AS micros", "date", "symbol")
+    start, day = 1_704_067_200_000_000, dt.date(2024, 1, 1)
+    assert sorted(map(tuple, valid.collect())) == [
+        (k, m, day, "BTCUSD") for k, m in enumerate([start + 123_456, start, start, start, None, 999_999_999_999_500_000], start=2)]
+    plan = valid._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") - plan.count("split(archive") == 1

@@ -6,6 +6,8 @@ reported (``field_count``) instead of silently shifting every later column.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ SPOT_FIELD_COUNT = 5
 CONTRACT_FIELD_COUNT = 10
 
 
-def _data_lines(lines: DataFrame) -> DataFrame:
+def _data_lines(lines: DataFrame, n_fields: int) -> DataFrame:
     """Drop each archive's header (line 1) and blank lines; split the rest into trimmed fields."""
     line = F.col("line")
     text = F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
@@ -23,19 +25,28 @@ def _data_lines(lines: DataFrame) -> DataFrame:
         lines.filter(F.col("line_no") != 1)
         .withColumn("_text", text)
         .filter(F.trim(F.col("_text")) != "")
-        .withColumn("_f", F.transform(F.split(F.col("_text"), ",", -1), lambda x: F.trim(x)))
-        .withColumn("_n", F.size("_f"))
+        .withColumn("_f", F.split(F.col("_text"), ",", -1))
+        .withColumns({"_n": F.size("_f")} | {f"_f{i}": F.trim(F.get("_f", F.lit(i))) for i in range(n_fields)})
         .withColumn("symbol", archive_symbol(F.col("archive")))
         .withColumn("date", archive_date(F.col("archive")))
     )
 
 
+def _parsed_once(df: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Add ``_v``, a struct of values.
+
+    Exploded from an array of one, the struct is computed once a line. Spark would otherwise
+    repeat the parsing in each filter on what comes out of it, and again for every output column.
+    """
+    return df.withColumn("_v", F.explode(F.array(F.struct(*[v.alias(name) for name, v in values.items()]))))
+
+
 def _field(i: int) -> Column:
-    return F.get(F.col("_f"), i)
+    return F.col(f"_f{i}")
 
 
-def _typed(reason: Column, values: dict[str, Column]) -> list[Column]:
-    return [F.when(reason.isNull(), value).alias(name) for name, value in values.items()]
+def _typed(names: Iterable[str]) -> list[Column]:
+    return [F.when(F.col("reason").isNull(), F.col(f"_v.{name}")).alias(name) for name in names]
 
 
 def parse_spot_lines(lines: DataFrame) -> DataFrame:
@@ -45,7 +56,6 @@ def parse_spot_lines(lines: DataFrame) -> DataFrame:
     decimals and a non-empty side (case kept). Invalid rows keep null typed fields.
     Also carries archive, landed_at, line_no, line, symbol, date and event_time.
     """
-    df = _data_lines(lines)
     values = {
         "id": int64(_field(0)),
         "timestamp": int64(_field(1)),
@@ -53,14 +63,15 @@ def parse_spot_lines(lines: DataFrame) -> DataFrame:
         "volume": finite_double(_field(3)),
         "side": F.when(_field(4) != "", _field(4)),
     }
+    df = _parsed_once(_data_lines(lines, SPOT_FIELD_COUNT), values)
     bad_value = F.lit(False)
-    for v in values.values():
-        bad_value = bad_value | v.isNull()
+    for name in values:
+        bad_value = bad_value | F.col(f"_v.{name}").isNull()
     reason = F.when(F.col("_n") != SPOT_FIELD_COUNT, F.lit("field_count")).when(bad_value, F.lit("bad_value"))
     df = df.withColumn("reason", reason)
     return df.select(
         "archive", "landed_at", "line_no", "line", "symbol", "date",
-        *_typed(F.col("reason"), values),
+        *_typed(values),
         "reason",
     ).withColumn("event_time", millis_to_ts(F.col("timestamp")))
 
@@ -71,7 +82,6 @@ def parse_contract_lines(lines: DataFrame) -> DataFrame:
     The timestamp is epoch seconds as decimal text; ``event_time`` is its exact
     value truncated to microseconds. Text fields are kept as given.
     """
-    df = _data_lines(lines)
     values = {
         "timestamp": finite_double(_field(0)),
         "line_symbol": F.when(_field(1) != "", _field(1)),
@@ -84,16 +94,15 @@ def parse_contract_lines(lines: DataFrame) -> DataFrame:
         "home_notional": finite_double(_field(8)),
         "foreign_notional": finite_double(_field(9)),
     }
+    df = _parsed_once(_data_lines(lines, CONTRACT_FIELD_COUNT), values | {"event_time": epoch_seconds_text_to_ts(_field(0))})
     bad_value = F.lit(False)
-    for name, v in values.items():
+    for name in values:
         if name not in ("tick_direction", "trd_match_id"):
-            bad_value = bad_value | v.isNull()
+            bad_value = bad_value | F.col(f"_v.{name}").isNull()
     reason = F.when(F.col("_n") != CONTRACT_FIELD_COUNT, F.lit("field_count")).when(bad_value, F.lit("bad_value"))
-    df = df.withColumn("reason", reason).withColumn(
-        "event_time", F.when(F.col("reason").isNull(), epoch_seconds_text_to_ts(_field(0)))
-    )
+    df = df.withColumn("reason", reason)
     return df.select(
         "archive", "landed_at", "line_no", "line", "symbol", "date",
-        *_typed(F.col("reason"), values),
-        "event_time", "reason",
+        *_typed([*values, "event_time"]),
+        "reason",
     )

@@ -1,6 +1,7 @@
 """Repeated bytes and passages against brute force over small made-up texts."""
 
 import random
+import re
 
 from ticklake.llm import repeats, suffix_dedup
 from ticklake.llm.substring_dedup import remove_repeated_passages
@@ -89,3 +90,16 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
         rows = sorted((r.doc_id is not None, r.doc_id or 0, r.n_removed > 0) for r in operator(docs).collect())
         assert rows == [(False, 0, False), (True, 1, False), (True, 1, False), (True, 2, True)]
         assert operator(docs.limit(0)).count() == 0
+
+
+def test_shuffled_runs_leave_the_disk_before_texts_are_shuffled(spark):
+    """Of all shuffles only the last one, of the runs that were found, still has files."""
+    def shuffles():
+        blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return set(re.findall(r"shuffle_\d+_", blocks.getAllFiles().mkString(" ")))
+
+    texts = repeats.keyed(spark.createDataFrame(_texts(), "doc_id long, text string").coalesce(1), "doc_id", "text")
+    unit = repeats.Unit(words=False, window=100, gram=40, same_document=True)
+    before = shuffles()
+    assert repeats.runs_by_document(texts, unit, []).collect()
+    assert len(shuffles() - before) == 1

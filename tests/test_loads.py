@@ -3,10 +3,13 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from ticklake.jobs import request
-from ticklake.jobs.ingest import LakeLayout, load_funding, load_landed, load_requested, read_ledger
+from ticklake.jobs import ingest, request
+from ticklake.jobs.ingest import LakeLayout, load_funding, load_landed, load_requested, load_trades, read_ledger
+from ticklake.operators.trades import archives, first_archives
 from ticklake.sources.tables import SCHEMAS
+from ticklake.sources.trades import parse_spot_lines
 
 MONTH, DAY = dt.date(2024, 1, 1), dt.date(2024, 1, 1)
 HEADER = "header"
@@ -93,3 +96,20 @@ def test_load_from_symbols_and_dates(spark, scratch):
     assert read_ledger(spark, lake).count() == 0
     assert [tuple(r) for r in load("trades").collect()] == [("spot", "trades", "XUSDT", 2, 1, 1, 1)]
     assert [tuple(r) for r in load("klines", symbols=["XUSDT"], freq="5m").collect()] == [("spot", "klines", "XUSDT", 1, 1, 0, 2)]
+
+
+def test_lines_are_parsed_once_and_names_once_an_archive(spark, scratch, monkeypatch):
+    """A load counts the made-up lines that reach its parser, though it stores valid and bad ones apart."""
+    lines, parsed = _inputs(spark)[1], spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def passed(line):
+        parsed.add(1)
+        return line
+
+    monkeypatch.setattr(ingest, "parse_spot_lines", lambda df: parse_spot_lines(
+        df.withColumn("line", passed.asNondeterministic()("line"))))
+    load_trades(spark, lines, "spot", LakeLayout(scratch))
+    assert parsed.value == 3
+    plan = first_archives(archives(lines))._jdf.queryExecution().optimizedPlan().toString()
+    assert ".csv.gz" in plan and ".csv.gz" not in plan[plan.rindex("Aggregate ["):]

@@ -5,19 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import archive_date, archive_symbol
+
 SPOT_FIELDS = ["id", "timestamp", "price", "volume", "side"]
 CONTRACT_FIELDS = ["timestamp", "line_symbol", "side", "size", "price", "tick_direction", "trd_match_id",
                    "gross_value", "home_notional", "foreign_notional"]
 
 
+def with_unit(df: DataFrame) -> DataFrame:
+    """Add the symbol and date that each row's ``archive`` names.
+
+    Exploded from an array of one, they are computed once a row, and filters on them stay above
+    whatever ``df`` does. Spark would otherwise move such filters down to every line of an archive.
+    """
+    parts = F.struct(archive_symbol(F.col("archive")).alias("symbol"), archive_date(F.col("archive")).alias("date"))
+    return df.select("*", F.explode(F.array(parts)).alias("_parts")).select(*df.columns, "_parts.*")
+
+
 def archives(lines: DataFrame) -> DataFrame:
     """One row per landed archive: symbol, date and when it landed (earliest line)."""
-    from ..functions import archive_date, archive_symbol
-
-    return lines.groupBy("archive").agg(F.min("landed_at").alias("landed_at")).select(
-        "archive", "landed_at", archive_symbol(F.col("archive")).alias("symbol"),
-        archive_date(F.col("archive")).alias("date"),
-    )
+    return with_unit(lines.groupBy("archive").agg(F.min("landed_at").alias("landed_at")))
 
 
 def first_archives(archive_rows: DataFrame) -> DataFrame:

@@ -50,7 +50,8 @@ def write_trades(trades: DataFrame, path: str, schema: str = SPOT_TRADES_SCHEMA,
 
     Rows are dealt by symbol-day and block of lines: small symbol-days are in one file
     each, and a hot one is split over several tasks. Unlike ranges, this needs no sample
-    of the rows, which would parse their lines a second time.
+    of the rows, which would parse their lines a second time. The number of tasks is fixed,
+    since Spark would otherwise let a single one write the files of all small symbol-days.
 
     ``emptied`` names symbol-days (date, symbol) that hold no rows any more. Each gets
     one row without a line number, which replaces its old content and which readers drop.
@@ -59,7 +60,8 @@ def write_trades(trades: DataFrame, path: str, schema: str = SPOT_TRADES_SCHEMA,
     trades = trades.select(*cols)
     if emptied is not None:
         trades = trades.unionByName(emptied.select("date", "symbol"), allowMissingColumns=True)
-    _replace_partitions(trades.repartition("date", "symbol", F.floor(F.col("line_no") / BLOCK_LINES))
+    tasks = int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    _replace_partitions(trades.repartition(tasks, "date", "symbol", F.floor(F.col("line_no") / BLOCK_LINES))
                         .sortWithinPartitions("date", "symbol", "line_no"), path, TRADE_PARTITIONS)
 
 

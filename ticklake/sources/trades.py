@@ -18,7 +18,11 @@ CONTRACT_FIELD_COUNT = 10
 
 
 def _data_lines(lines: DataFrame, n_fields: int) -> DataFrame:
-    """Drop each archive's header (line 1) and blank lines; split the rest into trimmed fields."""
+    """Drop each archive's header (line 1) and blank lines; split the rest into trimmed fields.
+
+    Lines may carry the symbol and date of their archive; without them each line's archive name is taken apart.
+    """
+    named = {"symbol": archive_symbol(F.col("archive")), "date": archive_date(F.col("archive"))}
     line = F.col("line")
     text = F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
     return (
@@ -27,8 +31,7 @@ def _data_lines(lines: DataFrame, n_fields: int) -> DataFrame:
         .filter(F.trim(F.col("_text")) != "")
         .withColumn("_f", F.split(F.col("_text"), ",", -1))
         .withColumns({"_n": F.size("_f")} | {f"_f{i}": F.trim(F.get("_f", F.lit(i))) for i in range(n_fields)})
-        .withColumn("symbol", archive_symbol(F.col("archive")))
-        .withColumn("date", archive_date(F.col("archive")))
+        .withColumns({name: part for name, part in named.items() if name not in lines.columns})
     )
 
 

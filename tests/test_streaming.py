@@ -11,7 +11,9 @@ from ticklake.jobs.ingest import REJECTED_LINES_SCHEMA, LakeLayout
 from ticklake.session import prepare
 from ticklake.sources.sinks import read_trades
 from ticklake.sources.tables import SCHEMAS, read_table
+from ticklake.sources.trades import parse_spot_lines
 from ticklake.streaming import bars as bar_stream
+from ticklake.streaming import trades as trade_stream
 from ticklake.streaming.bars import stream_ohlcv_bars
 from ticklake.streaming.klines import stream_kline_refresh
 from ticklake.streaming.trades import stream_spot_trades
@@ -151,3 +153,24 @@ def test_a_batch_of_bars_reads_only_its_own_days(spark, scratch):
     assert found.count() == 1
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "dynamicpruning" in plan.lower()
+
+
+def test_trade_stream_parses_lines_once(spark, scratch, monkeypatch):
+    """Counts the made-up lines that reach the parser, though valid and bad ones are stored apart."""
+    prepare(spark)
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def passed(line):
+        parsed.add(1)
+        return line
+
+    monkeypatch.setattr(trade_stream, "parse_spot_lines", lambda df: parse_spot_lines(
+        df.withColumn("line", passed.asNondeterministic()("line"))))
+    landing, at = os.path.join(scratch, "landing"), dt.datetime(2024, 1, 3)
+    rows = [("spot/XUSDT/XUSDT_2024-01-01.csv.gz", at, k, line) for k, line in enumerate(
+        ("id,timestamp,price,volume,side", "1,1704067200000,1,2,buy", "broken"), start=1)]
+    spark.createDataFrame(rows, SCHEMAS["spot_trade_lines"]).coalesce(1).write.parquet(landing)
+    trade_stream.stream_trades(spark, _stream(spark, SCHEMAS["spot_trade_lines"], landing), "spot",
+                               LakeLayout(os.path.join(scratch, "lake")), os.path.join(scratch, "ckpt"))
+    assert parsed.value == 3

@@ -17,13 +17,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 
-from ..functions import archive_date, archive_symbol
 from ..jobs.ingest import (REJECTED_LINES_SCHEMA, SPOT_TABLE_COLUMNS, LakeLayout, held_trade_days, note,
                            trade_schema)
+from ..operators.trades import with_unit
 from ..plans.lake import stored_trade_days
 from ..session import checkpoint_dir, prepare, settled
 from ..sources import sinks
@@ -76,8 +77,8 @@ def _batch_handler(spark: SparkSession, market: str, stored: DataFrame, lake: La
         held = stored.unionByName(held_trade_days(spark, market, lake)).distinct().withColumn("_held", F.lit(True))
         days = settled(days.join(held, _DAY, "left").filter(F.col("_held").isNull() | F.col("before").isNotNull())
                        .join(stored, _DAY, "left_anti"), "trade_stream_days")
-        parsed = parse(batch.filter(F.col("line_no").isNotNull()).select("archive", "landed_at", "line_no", "line")
-                       .join(days.select("archive"), "archive", "left_semi"))
+        parsed = parse(batch.filter(F.col("line_no").isNotNull()).select(*_DAY, "archive", "landed_at", "line_no", "line")
+                       .join(days.select("archive"), "archive", "left_semi")).persist(StorageLevel.MEMORY_AND_DISK)
         grown = days.filter(F.col("archive") == F.col("before")).select(*_DAY)
         taken_over = days.filter(F.col("archive") != F.col("before")).select(*_DAY)
 
@@ -89,8 +90,11 @@ def _batch_handler(spark: SparkSession, market: str, stored: DataFrame, lake: La
             sinks.write_trades(rows, path, schema, taken_over.join(rows, _DAY, "left_anti"))
             return rows
 
-        rows = replace_days(parsed.filter(F.col("reason").isNull()), table, schema)
-        replace_days(parsed.filter(F.col("reason").isNotNull()), lake.rejects(f"{market}_trades"), REJECTED_LINES_SCHEMA)
+        try:
+            rows = replace_days(parsed.filter(F.col("reason").isNull()), table, schema)
+            replace_days(parsed.filter(F.col("reason").isNotNull()), lake.rejects(f"{market}_trades"), REJECTED_LINES_SCHEMA)
+        finally:
+            parsed.unpersist()
         counts = rows.groupBy(*_DAY).agg(F.count(F.lit(1)).alias("n_rows"))
         note(days.join(counts, _DAY, "left").select(
             F.lit(market).alias("asset_type"), F.lit("trades").alias("data_type"), "symbol",
@@ -113,8 +117,8 @@ def stream_trades(spark: SparkSession, lines: DataFrame, market: str, lake: Lake
     prepare(spark)
     checkpoint_dir(spark)
     stored = spark.createDataFrame([], "symbol string, date date") if stored is None else settled(stored, "stored_days")
-    keyed = lines.select(archive_symbol(F.col("archive")).alias("symbol"), archive_date(F.col("archive")).alias("date"),
-                         "archive", F.unix_micros("landed_at").alias("landed"), "line_no", "line").dropna(subset=_DAY)
+    keyed = with_unit(lines).select(
+        *_DAY, "archive", F.unix_micros("landed_at").alias("landed"), "line_no", "line").dropna(subset=_DAY)
     with keyed_state(spark):
         first = keyed.groupBy(*_DAY).transformWithStateInPandas(FirstArchive(), _LINES, "Update", "None")
         run_available(first.writeStream.outputMode("update").foreachBatch(_batch_handler(spark, market, stored, lake)), checkpoint)

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import shutil
 
+from ticklake.jobs import repair
 from ticklake.jobs.ingest import LakeLayout, load_klines, load_trades, read_ledger
 from ticklake.jobs.repair import reload_damaged
 from ticklake.sources.tables import SCHEMAS
@@ -48,6 +49,27 @@ def test_only_damaged_and_missing_units_are_loaded_again(spark, scratch):
     assert read_ledger(spark, lake).select("symbol", "freq", "period_start").distinct().count() == len(want) + 1 <= noted
 
 
+def test_pages_of_stored_months_are_not_parsed_again(spark, scratch, monkeypatch):
+    """Only the page of the month without files reaches the kline loader. Both pages are made up for the test."""
+    page = '{"result":{"list":[["%d","1","2","1","2","3","4"]]}}'
+    pages = spark.createDataFrame([
+        (1, "spot", "XUSDT", "5m", dt.date(2024, 1, 1), 0, dt.datetime(2024, 3, 9), page % 1704067200000),
+        (2, "spot", "XUSDT", "5m", dt.date(2024, 2, 1), 0, dt.datetime(2024, 3, 9), page % 1706745600000)], SCHEMAS["kline_pages"])
+    spot = spark.createDataFrame([], SCHEMAS["spot_trade_lines"])
+    lake, loaded = LakeLayout(os.path.join(scratch, "lake")), []
+    load_klines(spark, pages.filter("fetch_id = 1"), lake)
+    shutil.rmtree(lake.ledger)
+
+    def load(session, landed, to):
+        loaded.extend(r.fetch_id for r in landed.collect())
+        return load_klines(session, landed, to)
+
+    monkeypatch.setattr(repair, "load_klines", load)
+    rows = reload_damaged(spark, pages, spot, spot, lake).collect()
+    assert loaded == [2]
+    assert {(str(r.period_start), r.found, r.n_rows) for r in rows} == {("2024-01-01", "stored", 1), ("2024-02-01", None, 1)}
+
+
 def _files(lake):
     return [os.path.join(folder, name) for folder, _, names in os.walk(lake.root) for name in names
             if name.endswith(".parquet") and "/rejects/" not in folder and "/ledger" not in folder]

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import klines as kline_ops
 from ..session import prepare, settled
 from ..sources.lake import list_files, table_units
 from .ingest import UNIT_COLUMNS, LakeLayout, load_klines, load_trades, note, stored_rows
@@ -28,6 +29,7 @@ def reload_damaged(spark: SparkSession, kline_pages: DataFrame, spot_lines: Data
     Only those units are written, each as a whole. Returns one row per unit that holds rows
     afterwards: the unit, found (stored or damaged, null where it had no files) and n_rows. The
     ledger takes the time a unit's files were written for that of its fetch. A second run finds all stored.
+    Lines and pages of units that are stored for good are not parsed again.
     """
     prepare(spark)
     found = settled(found_units(spark, lake), "found_units")
@@ -38,12 +40,19 @@ def reload_damaged(spark: SparkSession, kline_pages: DataFrame, spot_lines: Data
         F.lit(None).cast("string").alias("source")), lake)
     load_trades(spark, spot_lines, "spot", lake)
     load_trades(spark, contract_lines, "contract", lake)
-    load_klines(spark, kline_pages, lake)
+    load_klines(spark, kline_pages.join(_final_months(intact), kline_ops.UNIT, "left_anti"), lake)
     held = settled(stored_rows(spark, lake), "reloaded_units").withColumnsRenamed({c: f"_{c}" for c in UNIT_COLUMNS})
     return held.join(found, _same_unit(), "left").select(
         *[F.col(f"_{c}").alias(c) for c in UNIT_COLUMNS], "found", "n_rows")
 
 
+def _final_months(intact: DataFrame) -> DataFrame:
+    """Kline months whose files were written after the month ended; others may still gain bars."""
+    return intact.filter((F.col("data_type") == "klines") & (
+        F.col("modified_at") >= F.add_months("period_start", 1).cast("timestamp"))).select(
+        "asset_type", "symbol", "freq", F.col("period_start").alias("unit_month"))
+
+
 def _same_unit():
     same = F.lit(True)
     for c in UNIT_COLUMNS:
